@@ -65,17 +65,17 @@ LOSSY_FLATTENING_SQL = """
 WITH f AS (
   SELECT uri,
     (album IS NULL OR album.artists IS NULL OR artists IS NULL OR available_markets IS NULL) AS c1,
-    (coalesce(len(list_filter(artists, x -> x IS NULL OR x.name IS NULL OR x.uri IS NULL)), 0) > 0
-     OR coalesce(len(list_filter(album.artists, x -> x IS NULL OR x.uri IS NULL)), 0) > 0
-     OR coalesce(len(list_filter(available_markets, x -> x IS NULL)), 0) > 0) AS c2,
-    (coalesce(len(list_filter(artists, x -> coalesce(contains(x.name, ', '), false)
+    (coalesce(len(list_filter(artists, lambda x: x IS NULL OR x.name IS NULL OR x.uri IS NULL)), 0) > 0
+     OR coalesce(len(list_filter(album.artists, lambda x: x IS NULL OR x.uri IS NULL)), 0) > 0
+     OR coalesce(len(list_filter(available_markets, lambda x: x IS NULL)), 0) > 0) AS c2,
+    (coalesce(len(list_filter(artists, lambda x: coalesce(contains(x.name, ', '), false)
                                          OR coalesce(contains(x.uri, ', '), false))), 0) > 0
-     OR coalesce(len(list_filter(album.artists, x -> coalesce(contains(x.uri, ', '), false))), 0) > 0
-     OR coalesce(len(list_filter(available_markets, x -> coalesce(contains(x, ', '), false))), 0) > 0) AS c3
+     OR coalesce(len(list_filter(album.artists, lambda x: coalesce(contains(x.uri, ', '), false))), 0) > 0
+     OR coalesce(len(list_filter(available_markets, lambda x: coalesce(contains(x, ', '), false))), 0) > 0) AS c3
   FROM track_catalog
 )
 SELECT uri AS track_uri,
   list_filter([CASE WHEN c1 THEN 'null_array' END, CASE WHEN c2 THEN 'null_element' END,
-               CASE WHEN c3 THEN 'separator_in_value' END], x -> x IS NOT NULL) AS reasons
+               CASE WHEN c3 THEN 'separator_in_value' END], lambda x: x IS NOT NULL) AS reasons
 FROM f WHERE c1 OR c2 OR c3
 """

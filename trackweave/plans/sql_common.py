@@ -33,7 +33,7 @@ checked AS (
 FLAT_SELECT = """
   t.name AS track_name, t.uri AS track_uri, t.popularity, t.duration_ms,
   t.album.uri AS album_uri,
-  coalesce(array_to_string(list_transform(t.album.artists, x -> x.uri), ', '), '') AS album_artist_uris,
-  coalesce(array_to_string(list_transform(t.artists, x -> x.name), ', '), '') AS artist_names,
-  coalesce(array_to_string(list_transform(t.artists, x -> x.uri), ', '), '') AS artist_uris,
+  coalesce(array_to_string(list_transform(t.album.artists, lambda x: x.uri), ', '), '') AS album_artist_uris,
+  coalesce(array_to_string(list_transform(t.artists, lambda x: x.name), ', '), '') AS artist_names,
+  coalesce(array_to_string(list_transform(t.artists, lambda x: x.uri), ', '), '') AS artist_uris,
   coalesce(array_to_string(t.available_markets, ', '), '') AS available_markets"""
