@@ -48,3 +48,18 @@ def is_valid_track_uri(c: Column | str, prefix: str = TRACK_URI_PREFIX, parts: i
     for the list files' own validation; null input gives null."""
     c = _col(c)
     return c.startswith(prefix) & (colon_count(c) == parts - 1)
+
+
+def is_valid_when_stripped(c: Column | str, prefix: str = TRACK_URI_PREFIX,
+                           parts: int = 3) -> Column:
+    """``is_valid_track_uri(strip_ws(c))`` without stripping inside the test.
+
+    Stripping never removes a ``:``, so the colon count of the raw text
+    decides; and only leading whitespace can stand before the prefix, so the
+    (rare) left trim runs only when the raw text does not already start with
+    it. This keeps the per-line filter to one cheap pass; the prefix must not
+    begin or end with whitespace.
+    """
+    c = _col(c)
+    return (colon_count(c) == parts - 1) & (
+        c.startswith(prefix) | F.ltrim(c, F.lit(WHITESPACE)).startswith(prefix))

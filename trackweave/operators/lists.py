@@ -3,7 +3,10 @@
 Input is a table of list-file lines ``(shard, path, line_no, line)``, where
 ``shard`` numbers the input bucket and ``path`` is the file path within it.
 A line is identified by ``(shard, path, line_no)``; a line landed twice is
-an exact copy and counts once.
+an exact copy and counts once. Because copies agree in every column, rows
+are deduplicated with ``distinct()`` over the projected columns: a hash
+aggregate on the key and its (equal) values, where ``dropDuplicates(key)``
+would have to carry string values through a sort-based ``first()``.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackweave.functions.text import TRACK_URI_PREFIX, is_valid_track_uri, strip_ws
+from trackweave.functions.text import TRACK_URI_PREFIX, is_valid_when_stripped, strip_ws
 
 LINE_KEY = ["shard", "path", "line_no"]
 
@@ -39,14 +42,13 @@ def list_lines(uri_lines: DataFrame, folder: str = "track_uris", suffix: str | N
     deduplication saves a shuffle of every line.
     """
     df = uri_lines.filter(list_file_filter(folder, suffix=suffix))
-    return df.dropDuplicates(LINE_KEY) if dedupe else df
+    return df.distinct() if dedupe else df
 
 
 def with_validation(lines: DataFrame, prefix: str = TRACK_URI_PREFIX) -> DataFrame:
     """Add ``stripped`` (Unicode-whitespace stripped line) and ``valid``."""
-    stripped = strip_ws("line")
-    return lines.withColumn("stripped", stripped).withColumn(
-        "valid", F.coalesce(is_valid_track_uri(F.col("stripped"), prefix), F.lit(False)))
+    return lines.withColumn("stripped", strip_ws("line")).withColumn(
+        "valid", F.coalesce(is_valid_when_stripped("line", prefix), F.lit(False)))
 
 
 def valid_uri_lines(uri_lines: DataFrame, dedupe: bool = True,
@@ -59,15 +61,14 @@ def valid_uri_lines(uri_lines: DataFrame, dedupe: bool = True,
     df = with_validation(list_lines(uri_lines, dedupe=False), prefix)
     df = df.filter("valid").select("shard", "path", "line_no",
                                    F.col("stripped").alias("track_uri"))
-    return df.dropDuplicates(LINE_KEY) if dedupe else df
+    return df.distinct() if dedupe else df
 
 
 def rejected_uri_lines(uri_lines: DataFrame, prefix: str = TRACK_URI_PREFIX) -> DataFrame:
     """``(shard, path, line_no, stripped)`` for every list line failing
     validation, blank lines included."""
     df = with_validation(list_lines(uri_lines, dedupe=False), prefix)
-    return (df.filter(~F.col("valid")).select("shard", "path", "line_no", "stripped")
-            .dropDuplicates(LINE_KEY))
+    return df.filter(~F.col("valid")).select("shard", "path", "line_no", "stripped").distinct()
 
 
 def uri_line_counts(uri_lines: DataFrame, per_shard: bool = True,

@@ -11,8 +11,9 @@ MESSAGE_KEY = ["topic", "partition", "offset"]
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """Each ``(topic, partition, offset)`` once; landed copies are identical."""
-    return messages.dropDuplicates(MESSAGE_KEY)
+    """Each ``(topic, partition, offset)`` once; landed copies are identical
+    in every column, so a hash ``distinct()`` over all columns suffices."""
+    return messages.distinct()
 
 
 def decoded_messages(messages: DataFrame, keep: list[str] | None = None,
@@ -27,4 +28,5 @@ def decoded_messages(messages: DataFrame, keep: list[str] | None = None,
     """
     cols = list(dict.fromkeys(MESSAGE_KEY + (keep or [])))
     df = messages.select(*cols, decode_payload("value").alias("d")).select(*cols, "d.*")
-    return df.dropDuplicates(MESSAGE_KEY) if dedupe else df
+    # Copies decode identically, so distinct rows are distinct messages.
+    return df.distinct() if dedupe else df

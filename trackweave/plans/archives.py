@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackweave.functions.text import is_valid_track_uri, strip_ws
+from trackweave.functions.text import is_valid_when_stripped, strip_ws
 from trackweave.operators.archives import split_archives
 from trackweave.operators.flatten import flatten_tracks
 from trackweave.plans.enrichment import known_tracks
@@ -56,9 +56,9 @@ def profile_archives(spark: SparkSession, root: str) -> DataFrame:
 def archives_to_flat_tracks(spark: SparkSession, root: str) -> DataFrame:
     """From archives straight to flat rows of the known tracks they mention:
     decode, strip, validate and deduplicate the URIs, then flatten."""
-    uris = _records(spark, root).filter(~F.col("failed")).select(
-        strip_ws("track_uri").alias("track_uri"))
-    keys = uris.filter(F.coalesce(is_valid_track_uri("track_uri"), F.lit(False))).distinct()
+    recs = _records(spark, root).filter(~F.col("failed"))
+    keys = recs.filter(F.coalesce(is_valid_when_stripped("track_uri"), F.lit(False))).select(
+        strip_ws("track_uri").alias("track_uri")).distinct()
     return flatten_tracks(known_tracks(keys, read_table(spark, root, "track_catalog")))
 
 

@@ -34,7 +34,7 @@ def _lines_with_uri(uri_lines: DataFrame, dedupe: bool) -> DataFrame:
     df = L.with_validation(L.list_lines(uri_lines, dedupe=False)).select(
         "shard", "path", "line_no", "stripped",
         F.when(F.col("valid"), F.col("stripped")).alias("uri"))
-    return df.dropDuplicates(L.LINE_KEY) if dedupe else df
+    return df.distinct() if dedupe else df
 
 
 # ---------------------------------------------------------------- line reports

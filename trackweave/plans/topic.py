@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackweave.functions.text import is_valid_track_uri, strip_ws
+from trackweave.functions.text import is_valid_when_stripped, strip_ws
 from trackweave.operators.flatten import flatten_tracks
 from trackweave.operators.messages import MESSAGE_KEY, decoded_messages
 from trackweave.plans.enrichment import known_tracks
@@ -41,7 +41,7 @@ def payload_errors(spark: SparkSession, root: str) -> DataFrame:
 def invalid_message_uris(spark: SparkSession, root: str) -> DataFrame:
     """Messages whose extracted URI the list validation would reject."""
     dec = decoded_messages(_messages(spark, root)).filter(F.col("track_uri").isNotNull())
-    valid = F.coalesce(is_valid_track_uri(strip_ws("track_uri")), F.lit(False))
+    valid = F.coalesce(is_valid_when_stripped("track_uri"), F.lit(False))
     return dec.filter(~valid).select(*MESSAGE_KEY, "track_uri")
 
 
@@ -55,9 +55,9 @@ def extracted_uris(messages: DataFrame) -> DataFrame:
 def valid_message_uris(messages: DataFrame) -> DataFrame:
     """``(topic, partition, offset, track_uri)`` with the stripped URI of
     every distinct message whose URI is valid."""
-    dec = decoded_messages(messages).withColumn("track_uri", strip_ws("track_uri"))
-    return dec.filter(F.coalesce(is_valid_track_uri("track_uri"), F.lit(False))).select(
-        *MESSAGE_KEY, "track_uri")
+    dec = decoded_messages(messages)
+    return dec.filter(F.coalesce(is_valid_when_stripped("track_uri"), F.lit(False))).select(
+        *MESSAGE_KEY, strip_ws("track_uri").alias("track_uri"))
 
 
 def backfill_uri_files(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
@@ -82,7 +82,7 @@ def messages_known_tracks(spark: SparkSession, root: str) -> DataFrame:
 def partition_offsets(spark: SparkSession, root: str) -> DataFrame:
     """Per topic partition: distinct messages, offset range, time range (late
     messages included) and missing offsets - where to resume or backfill."""
-    msgs = _messages(spark, root).select(*MESSAGE_KEY, "timestamp").dropDuplicates(MESSAGE_KEY)
+    msgs = _messages(spark, root).select(*MESSAGE_KEY, "timestamp").distinct()
     return msgs.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("messages"),
         F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trackweave.functions.text import is_valid_track_uri, strip_ws
+from trackweave.functions.text import is_valid_when_stripped, strip_ws
 from trackweave.operators.flatten import flatten_tracks
 from trackweave.operators.messages import MESSAGE_KEY, decoded_messages
 
@@ -33,8 +33,8 @@ def decoded_stream(messages: DataFrame) -> DataFrame:
 
 def with_valid_uri(decoded: DataFrame) -> DataFrame:
     """Only messages whose stripped URI is valid, with ``track_uri`` stripped."""
-    stripped = decoded.withColumn("track_uri", strip_ws("track_uri"))
-    return stripped.filter(F.coalesce(is_valid_track_uri("track_uri"), F.lit(False)))
+    valid = decoded.filter(F.coalesce(is_valid_when_stripped("track_uri"), F.lit(False)))
+    return valid.withColumn("track_uri", strip_ws("track_uri"))
 
 
 def _start(df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],
