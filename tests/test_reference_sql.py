@@ -16,6 +16,7 @@ CASES = [
     ("cross_shard_uris", lists.cross_shard_uris, lists.CROSS_SHARD_URIS_SQL),
     ("unknown_uris", lists.unknown_uris, lists.UNKNOWN_URIS_SQL),
     ("docs_per_shard", lists.docs_per_shard, lists.DOCS_PER_SHARD_SQL),
+    ("rejected_line_reasons", lists.rejected_line_reasons, lists.REJECTED_LINE_REASONS_SQL),
     ("known_tracks_in_lists", enrichment.known_tracks_in_lists,
      enrichment.KNOWN_TRACKS_IN_LISTS_SQL),
     ("lists_to_flat_tracks", enrichment.lists_to_flat_tracks,

@@ -208,3 +208,38 @@ def approx_hot_uris(spark: SparkSession, root: str, min_share: float = 0.01) ->
     their share."""
     valid = L.valid_uri_lines(_uri_lines(spark, root))
     return heavy_hitters(valid, "track_uri", min_share)
+
+
+# ------------------------------------------------------------ reject reasons
+
+def rejected_line_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Per bucket and reason, how many list lines validation rejects:
+    ``blank``; ``extra_part`` (the prefix but not three ``:`` parts);
+    ``wrong_case`` (the prefix in another letter case); ``not_a_track``
+    (another ``spotify:`` kind such as album, artist or playlist);
+    ``web_link``; ``other``. Points list producers at what to fix."""
+    rejected = L.rejected_uri_lines(_uri_lines(spark, root))
+    s = F.col("stripped")
+    reason = (
+        F.when(s == "", "blank")
+        .when(s.startswith("spotify:track:"), "extra_part")
+        .when(F.lower(s).startswith("spotify:track:"), "wrong_case")
+        .when(s.startswith("spotify:"), "not_a_track")
+        .when(s.startswith("http://") | s.startswith("https://"), "web_link")
+        .otherwise("other"))
+    return rejected.groupBy("shard", reason.alias("reason")).agg(
+        F.count(F.lit(1)).alias("lines"))
+
+
+REJECTED_LINE_REASONS_SQL = f"""
+WITH {LIST_LINES_CTE}
+SELECT shard,
+  CASE WHEN s = '' THEN 'blank'
+       WHEN starts_with(s, 'spotify:track:') THEN 'extra_part'
+       WHEN starts_with(lower(s), 'spotify:track:') THEN 'wrong_case'
+       WHEN starts_with(s, 'spotify:') THEN 'not_a_track'
+       WHEN starts_with(s, 'http://') OR starts_with(s, 'https://') THEN 'web_link'
+       ELSE 'other' END AS reason,
+  count(*) AS lines
+FROM checked WHERE NOT valid GROUP BY ALL
+"""
