@@ -18,7 +18,9 @@ from trackweave.streaming import jobs, queries
 from trackweave.streaming.source import landed_stream
 
 
-def test_stream_queries_equal_batch(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_stream_queries_equal_batch(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     msgs = read_table(spark, sf001, "messages")
     dec = topic.decode_payloads(spark, sf001)
     assert_same(spark_rows(queries.stream_extract_uris(spark, sf001)),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +18,21 @@ def approx_distinct(df: DataFrame, group: str, column: str, rsd: float = 0.01) -
         F.approx_count_distinct(column, rsd).cast("double").alias("distinct_estimate"))
 
 
-def heavy_hitters(df: DataFrame, column: str, min_share: float) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str, min_share: float,
+                  max_items_tracked: int = 10_000) -> DataFrame:
     """Values of ``column`` holding at least ``min_share`` of all rows, with
-    their share. Counts are combined on the map side (a hot value costs one
-    partial count per task); the total is a scalar subquery, not a join."""
-    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    total = df.agg(F.count(F.lit(1))).scalar()
-    return counts.filter(F.col("_n") >= F.lit(min_share) * total).select(
-        column, (F.col("_n") / total).cast("double").alias("share_estimate"))
+    their estimated share.
+
+    One aggregation pass: a mergeable frequent-items sketch
+    (``approx_top_k``) plus the row count, both combined on the map side, so
+    the shuffle carries one small sketch per task. The sketch over-counts by
+    at most about ``3.5 / max_items_tracked`` of all rows, so shares near
+    ``min_share`` are decided to within that margin.
+    """
+    k = 2 * math.ceil(1.0 / min_share)
+    top = F.call_function("approx_top_k", F.col(column), F.lit(k), F.lit(max_items_tracked))
+    summary = df.agg(top.alias("top"), F.count(F.lit(1)).alias("total"))
+    return (summary.select(F.explode("top").alias("t"), "total")
+            .filter(F.col("t.count") >= F.lit(min_share) * F.col("total"))
+            .select(F.col("t.item").alias(column),
+                    (F.col("t.count") / F.col("total")).cast("double").alias("share_estimate")))
