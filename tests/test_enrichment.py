@@ -59,7 +59,9 @@ def test_enrich_shards_replaces_shard_output(spark, sf001, workdir):
     cat = read_table(spark, sf001, "track_catalog")
     first = enrichment.run_enrich_shards(spark, lines, workdir, catalog=cat)
     n = first.documents.count()
-    again = enrichment.run_enrich_shards(spark, lines, workdir, catalog=cat)
+    with pytest.raises(Exception):
+        enrichment.run_enrich_shards(spark, lines, workdir, catalog=cat)
+    again = enrichment.run_enrich_shards(spark, lines, workdir, catalog=cat, replace=True)
     assert again.documents.count() == n
     assert again.written.agg({"documents": "sum"}).collect()[0][0] == n
     assert again.rejected.count() == lists.rejected_uri_lines(spark, sf001).count()

@@ -60,15 +60,19 @@ def valid_message_uris(messages: DataFrame) -> DataFrame:
         *MESSAGE_KEY, strip_ws("track_uri").alias("track_uri"))
 
 
-def backfill_uri_files(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+def backfill_uri_files(spark: SparkSession, root: str, output: str | None = None,
+                       replace: bool = False) -> DataFrame:
     """Backfill the URI text files from every landed message in one batch:
-    one URI per line, messages without a URI dropped. The output folder is
-    replaced, so a rerun never duplicates it. Returns the written rows."""
+    one URI per line, messages without a URI dropped. A rerun into the same
+    ``output`` with ``replace=True`` replaces the files, never adding to
+    them (without it, an existing output is an error). Returns the written
+    rows."""
     rows = extracted_uris(_messages(spark, root))
     out = output or new_run_dir(spark, "backfill-uris")
-    rows.write.mode("overwrite").parquet(f"{out}/rows")
+    mode = "overwrite" if replace else "errorifexists"
+    rows.write.mode(mode).parquet(f"{out}/rows")
     written = spark.read.parquet(f"{out}/rows")
-    write_text(written, f"{out}/track_uris", "track_uri", mode="overwrite")
+    write_text(written, f"{out}/track_uris", "track_uri", mode=mode)
     return written
 
 

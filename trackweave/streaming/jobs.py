@@ -3,9 +3,10 @@
 Each job decodes message values safely, drops landed copies by
 ``(topic, partition, offset)`` (exactly: the seen keys are kept in the
 checkpointed state store) and hands every micro-batch to a sink that writes
-one folder per batch id, overwriting it on replay. With the checkpoint this
-makes every job resumable without losing or repeating rows, and an empty
-micro-batch writes nothing.
+one folder per batch id (``batch=<id>``). A replayed batch - same id, same
+offsets after a restart - rewrites only the folder the job itself created
+for that id. With the checkpoint this makes every job resumable without
+losing or repeating rows, and an empty micro-batch writes nothing.
 """
 
 from __future__ import annotations
