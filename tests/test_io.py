@@ -97,3 +97,12 @@ def test_kafka_messages_and_size_cap(spark):
     assert kafka.RECORD_PRESET["kafka.max.request.size"] == str(kafka.MAX_RECORD_BYTES)
     assert kafka.OBJECT_PRESET["kafka.compression.type"] == "gzip"
     assert kafka.OBJECT_PRESET["kafka.acks"] == "1"
+
+
+def test_read_list_files_without_line_numbers(spark, workdir):
+    b1 = Path(workdir) / "bucket-a"
+    _write(b1 / "track_uris/part-00000.txt", "spotify:track:A\nspotify:track:B\n")
+    rows = read_list_files(spark, [str(b1)], line_numbers=False).collect()
+    assert sorted((r.shard, r.path, r.line_no, r.line) for r in rows) == [
+        (1, "track_uris/part-00000.txt", None, "spotify:track:A"),
+        (1, "track_uris/part-00000.txt", None, "spotify:track:B")]

@@ -16,6 +16,7 @@ from trackweave.functions.text import is_valid_when_stripped, strip_ws
 from trackweave.operators.archives import split_archives
 from trackweave.operators.flatten import flatten_tracks
 from trackweave.plans.enrichment import known_tracks
+from trackweave.session import new_run_dir
 from trackweave.sinks import kafka
 from trackweave.sources.objects import archives, objects_in_folder
 from trackweave.sources.tables import read_table
@@ -70,13 +71,23 @@ class PublishRun:
 
 def run_archives_to_topic(spark: SparkSession, objects: DataFrame, topic: str | None = None,
                           bootstrap_servers: str | None = None,
-                          max_bytes: int = kafka.MAX_RECORD_BYTES) -> PublishRun:
+                          max_bytes: int = kafka.MAX_RECORD_BYTES,
+                          landing: str | None = None) -> PublishRun:
     """Split every archive into records, re-serialise each as one pickle and,
     when a broker is given, publish the records as unkeyed messages with
     all-replica acknowledgement. Records over ``max_bytes`` are reported as
-    rejected instead; a failed send fails the task (and Spark retries it)."""
+    rejected instead; a failed send fails the task (and Spark retries it).
+
+    Before publishing, the records are landed once as Parquet (``landing``,
+    by default a fresh folder under the checkpoint root), so the costly
+    archive decoding is not repeated for the publish, the rejects and the
+    report, and a retried publish resends exactly the same records."""
     recs = split_archives(archives(objects), with_payload=True).select(
         "path", "record_index", "failed", "payload", "error")
+    if topic and bootstrap_servers:
+        landing = landing or new_run_dir(spark, "archive-records")
+        recs.write.mode("errorifexists").parquet(landing)
+        recs = spark.read.parquet(landing)
     good, too_big = kafka.split_by_size(recs.filter(~F.col("failed")), "payload", max_bytes)
     if topic and bootstrap_servers:
         kafka.publish(good, "payload", topic, bootstrap_servers, kafka.RECORD_PRESET)
