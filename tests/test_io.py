@@ -106,3 +106,23 @@ def test_read_list_files_without_line_numbers(spark, workdir):
     assert sorted((r.shard, r.path, r.line_no, r.line) for r in rows) == [
         (1, "track_uris/part-00000.txt", None, "spotify:track:A"),
         (1, "track_uris/part-00000.txt", None, "spotify:track:B")]
+
+
+def test_missing_bucket_fails_the_read(spark, workdir):
+    import pytest
+    b1 = Path(workdir) / "bucket-a"
+    _write(b1 / "track_uris/part-00000.txt", "spotify:track:A\n")
+    with pytest.raises(Exception):
+        read_list_files(spark, [str(b1), str(Path(workdir) / "missing")]).collect()
+
+
+def test_binary_reader_skips_hidden_and_marker_files(spark, workdir):
+    folder = Path(workdir) / "raw"
+    _write(folder / "a.pkl", "abc")
+    _write(folder / "_SUCCESS", "")
+    _write(folder / ".inprogress.pkl", "xyz")
+    _write(folder / "empty.pkl", "")
+    names = sorted(os.path.basename(r.path) for r in scan_objects(spark, str(folder)).collect())
+    # Spark's binary-file reader skips empty files and names starting with
+    # "_" or "."; the landed listing table keeps them (see publish_objects).
+    assert names == ["a.pkl"]
