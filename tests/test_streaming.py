@@ -140,3 +140,14 @@ def test_default_trigger_is_periodic(spark, sf001, workdir, processing_time):
     finally:
         q.stop()
     assert Counter(r.offset for r in spark.read.parquet(f"{workdir}/out").collect())
+
+
+def test_bounded_dedup_matches_within_its_delay(spark, sf001, workdir):
+    # Every message here is within a few weeks of the others, so a 60-day
+    # delay recognises every copy and drops nothing.
+    out, ck = f"{workdir}/out", f"{workdir}/ck"
+    _run(jobs.start_valid_uris(landed_stream(spark, sf001, "messages.parquet"), out, ck,
+                               available_now=True, dedupe_within="60 days"))
+    got = spark.read.parquet(out).drop("batch")
+    expected = topic.valid_message_uris(read_table(spark, sf001, "messages"))
+    assert_same(spark_rows(got), spark_rows(expected), "bounded dedup")

@@ -24,11 +24,21 @@ from trackweave.operators.messages import MESSAGE_KEY, decoded_messages
 PROCESSING_TIME = "300 seconds"
 
 
-def decoded_stream(messages: DataFrame) -> DataFrame:
+def decoded_stream(messages: DataFrame, dedupe_within: str | None = None) -> DataFrame:
     """Decode, then deduplicate by message key; keeps the timestamp and
-    whether the value was null."""
+    whether the value was null.
+
+    By default every seen key stays in the state store, which is exact
+    however late a copy lands. ``dedupe_within`` (e.g. ``"3 days"``) bounds
+    the state instead: copies are recognised only within that event-time
+    delay, and messages older than the watermark are dropped - choose it
+    only when such lateness is impossible.
+    """
     msgs = messages.withColumn("null_value", F.col("value").isNull())
     dec = decoded_messages(msgs, keep=["timestamp", "null_value"], dedupe=False)
+    if dedupe_within:
+        return dec.withWatermark("timestamp", dedupe_within) \
+            .dropDuplicatesWithinWatermark(MESSAGE_KEY)
     return dec.dropDuplicates(MESSAGE_KEY)
 
 
@@ -68,12 +78,13 @@ def batch_dir(root: str, batch_id: int) -> str:
 
 def start_extract_uris(messages: DataFrame, output: str, checkpoint: str,
                        available_now: bool = False,
-                       processing_time: str = PROCESSING_TIME) -> StreamingQuery:
+                       processing_time: str = PROCESSING_TIME,
+                       dedupe_within: str | None = None) -> StreamingQuery:
     """Append each micro-batch's URIs as text, one per line, a null URI as a
     blank line (``<output>/uris``), with the keyed rows
     ``(topic, partition, offset, track_uri, failed)`` kept as Parquet
     (``<output>/rows``) for reconciliation."""
-    rows = decoded_stream(messages).select(*MESSAGE_KEY, "track_uri", "failed")
+    rows = decoded_stream(messages, dedupe_within).select(*MESSAGE_KEY, "track_uri", "failed")
 
     def body(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(batch_dir(f"{output}/rows", batch_id))
@@ -85,10 +96,11 @@ def start_extract_uris(messages: DataFrame, output: str, checkpoint: str,
 
 def start_valid_uris(messages: DataFrame, output: str, checkpoint: str,
                      available_now: bool = False,
-                     processing_time: str = PROCESSING_TIME) -> StreamingQuery:
+                     processing_time: str = PROCESSING_TIME,
+                     dedupe_within: str | None = None) -> StreamingQuery:
     """Clean URIs only: ``(topic, partition, offset, track_uri)`` stripped and
     valid, as Parquet per micro-batch."""
-    rows = with_valid_uri(decoded_stream(messages)).select(*MESSAGE_KEY, "track_uri")
+    rows = with_valid_uri(decoded_stream(messages, dedupe_within)).select(*MESSAGE_KEY, "track_uri")
 
     def body(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(batch_dir(output, batch_id))
@@ -98,10 +110,11 @@ def start_valid_uris(messages: DataFrame, output: str, checkpoint: str,
 
 def start_quarantine(messages: DataFrame, output: str, checkpoint: str,
                      available_now: bool = False,
-                     processing_time: str = PROCESSING_TIME) -> StreamingQuery:
+                     processing_time: str = PROCESSING_TIME,
+                     dedupe_within: str | None = None) -> StreamingQuery:
     """Divert undecodable messages to ``<output>/quarantine`` as they arrive;
     decodable ones continue to the URI output ``<output>/uris``."""
-    rows = decoded_stream(messages)
+    rows = decoded_stream(messages, dedupe_within)
 
     def body(batch: DataFrame, batch_id: int) -> None:
         bad = batch.filter("failed").select(*MESSAGE_KEY, "timestamp", "null_value", "reason")
@@ -114,14 +127,15 @@ def start_quarantine(messages: DataFrame, output: str, checkpoint: str,
 
 def start_enrich(messages: DataFrame, catalog: DataFrame, output: str, checkpoint: str,
                  available_now: bool = False,
-                 processing_time: str = PROCESSING_TIME) -> StreamingQuery:
+                 processing_time: str = PROCESSING_TIME,
+                 dedupe_within: str | None = None) -> StreamingQuery:
     """Enrich each valid message URI from the catalog into flat rows.
 
     The join runs per micro-batch as an ordinary batch join, so adaptive
     execution sizes it from the batch: the batch side is broadcast when
     small, and a hot track's messages are split across tasks otherwise.
     """
-    rows = with_valid_uri(decoded_stream(messages)).select(*MESSAGE_KEY, "track_uri")
+    rows = with_valid_uri(decoded_stream(messages, dedupe_within)).select(*MESSAGE_KEY, "track_uri")
     tracks = catalog.select("uri", "name", "popularity", "duration_ms", "album", "artists",
                             "available_markets")
 
@@ -135,12 +149,13 @@ def start_enrich(messages: DataFrame, catalog: DataFrame, output: str, checkpoin
 
 def start_new_uris(messages: DataFrame, output: str, checkpoint: str,
                    available_now: bool = False,
-                   processing_time: str = PROCESSING_TIME) -> StreamingQuery:
+                   processing_time: str = PROCESSING_TIME,
+                   dedupe_within: str | None = None) -> StreamingQuery:
     """Maintain the set of distinct valid URIs with when each was first
     produced and how many distinct messages carried it. Each micro-batch
     writes the URIs it changed (``update`` mode); ``read_new_uris`` folds
     the updates into the current table."""
-    seen = with_valid_uri(decoded_stream(messages)).groupBy("track_uri").agg(
+    seen = with_valid_uri(decoded_stream(messages, dedupe_within)).groupBy("track_uri").agg(
         F.min("timestamp").alias("first_seen"), F.count(F.lit(1)).alias("messages"))
 
     def body(batch: DataFrame, batch_id: int) -> None:
