@@ -52,6 +52,7 @@ def test_scan_objects_and_folder_filter(spark, workdir):
 
 
 def _flat_rows():
+    # Made-up flat rows with quotes, commas, line breaks and empty values.
     return [
         (" say \"hi\" é ", "spotify:track:A", 1, 2, None, "", "X, Jr.", "a1, a2", ""),
         ("line\nbreak, comma", "spotify:track:B", None, None, "spotify:album:Z", "u", "", "", "US"),
