@@ -1,7 +1,7 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit -m trackweave <job> <input-root> <output-path>
-    python -m trackweave known_tracks_in_lists /data/landing /data/out/known
+    python -m trackweave <job> <input-root> <output-path>
+    spark-submit --py-files trackweave.zip trackweave/__main__.py <job> <input-root> <output-path>
 
 ``<job>`` is a job name such as ``known_tracks_in_lists``, ``enrich_shards``
 or ``stream_extract_uris``; ``--list`` prints them all.
