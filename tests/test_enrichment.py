@@ -153,3 +153,34 @@ def test_batched_lookup_aborts_on_other_errors(spark):
     with pytest.raises(Exception, match="500"):
         batch_and_enrich(_keys_df(spark, 10),
                          lambda: FakeService({}, throttle_first=1, status=500)).collect()
+
+
+def test_service_lookup_equals_catalog_join_under_throttling(spark, tiny):
+    # A made-up service answering from the small catalog, throttling with
+    # 429 (and a Retry-After) on every third call and 403 on every seventh.
+    docs = {u: r for u, r in _catalog(tiny).items()}
+
+    class Flaky:
+        def __init__(self):
+            self.calls = 0
+
+        def __call__(self, keys):
+            self.calls += 1
+            if self.calls % 7 == 0:
+                raise ServiceError(403)
+            if self.calls % 3 == 0:
+                raise ServiceError(429, retry_after=0.0)
+            return [docs.get(k) for k in keys]
+
+    from trackweave.operators import lists as L
+    from trackweave.sources.tables import read_table
+    keys = L.distinct_uris(read_table(spark, tiny, "uri_lines"), per_shard=True)
+    waits = []
+    out = batch_and_enrich(keys, Flaky, policy=RetryPolicy(sleep=waits.append,
+                                                            max_attempts=5)).collect()
+    expected = {(r.shard, r.track_uri): r.status
+                for r in enrichment.enrich_batched_status(spark, tiny).collect()}
+    assert {(r.shard, r.track_uri): r.status for r in out} == expected
+    for r in out:
+        if r.status == "found":
+            assert json.loads(r.document) == docs[r.track_uri]
