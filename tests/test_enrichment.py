@@ -85,7 +85,9 @@ def test_batch_laws(spark, sf001, job):
         assert all(c[b] == 50 for b in n[:-1]) and 1 <= c[n[-1]] <= 50
 
 
-def test_estimates_within_error(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_estimates_within_error(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     keys = _valid_keys(sf001)
     for r in lists.approx_distinct_uris_per_shard(spark, sf001).collect():
         exact = len(keys[r.shard])

@@ -8,14 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct(df: DataFrame, group: str, column: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ``column`` values per ``group``.
-
-    Sketches merge on the map side, so the shuffle carries one small sketch
-    per task and group however many values there are.
+def approx_distinct(df: DataFrame, group: str, column: str, lg_config_k: int = 14) -> DataFrame:
+    """Estimate of distinct non-null ``column`` values per ``group``.
+
+    A HyperLogLog sketch (``hll_sketch_agg``, 2^``lg_config_k`` buckets;
+    about 0.8 % standard error at the default) is built per task and merged,
+    so the shuffle carries one small sketch per task and group however many
+    values there are. The sketches themselves (``distinct_sketch``) can be
+    stored and unioned later to size incremental runs without rescanning.
     """
-    return df.groupBy(group).agg(
-        F.approx_count_distinct(column, rsd).cast("double").alias("distinct_estimate"))
+    return distinct_sketches(df, group, column, lg_config_k).select(
+        group, F.hll_sketch_estimate("distinct_sketch").cast("double").alias("distinct_estimate"))
+
+
+def distinct_sketches(df: DataFrame, group: str, column: str, lg_config_k: int = 14) -> DataFrame:
+    """Mergeable HyperLogLog sketches of ``column`` per ``group``."""
+    return df.groupBy(group).agg(F.hll_sketch_agg(column, lg_config_k).alias("distinct_sketch"))
 
 
 def heavy_hitters(df: DataFrame, column: str, min_share: float,

@@ -195,12 +195,12 @@ def lookup_batches(spark: SparkSession, root: str,
 
 # ----------------------------------------------------------------- estimates
 
-def approx_distinct_uris_per_shard(spark: SparkSession, root: str,
-                                   rsd: float = 0.01) -> DataFrame:
-    """Per bucket, an estimate of its distinct valid URIs (HyperLogLog++,
-    about ``rsd`` relative standard error) for sizing lookup work."""
+def approx_distinct_uris_per_shard(spark: SparkSession, root: str) -> DataFrame:
+    """Per bucket, an estimate of its distinct valid URIs (HyperLogLog
+    sketch, under 1 % standard error) for sizing lookup work. Every bucket
+    with list lines gets a row, 0 when none is valid."""
     lines = _lines_with_uri(_uri_lines(spark, root), dedupe=False)
-    return approx_distinct(lines, "shard", "uri", rsd).select("shard", "distinct_estimate")
+    return approx_distinct(lines, "shard", "uri").select("shard", "distinct_estimate")
 
 
 def approx_hot_uris(spark: SparkSession, root: str, min_share: float = 0.01) -> DataFrame:
