@@ -12,11 +12,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from trackweave.plans import archives, catalog, enrichment, export, lists, topic
+from trackweave.plans import archives, catalog, coverage, enrichment, export, lists, topic
 from trackweave.session import build_session
 from trackweave.streaming import queries as streams
 
-MODULES = [lists, enrichment, catalog, export, topic, archives, streams]
+MODULES = [lists, enrichment, catalog, export, topic, archives, coverage, streams]
 
 
 def jobs() -> dict:
