@@ -127,3 +127,17 @@ def test_binary_reader_skips_hidden_and_marker_files(spark, workdir):
     # Spark's binary-file reader skips empty files and names starting with
     # "_" or "."; the landed listing table keeps them (see publish_objects).
     assert names == ["a.pkl"]
+
+
+def test_text_sink_can_drop_nulls(spark, workdir):
+    df = spark.createDataFrame([("a",), (None,)], "u string")
+    write_text(df, f"{workdir}/t", "u", drop_nulls=True)
+    assert [r.value for r in spark.read.text(f"{workdir}/t").collect()] == ["a"]
+
+
+def test_track_files_keep_corrupt_lines(spark, workdir):
+    from trackweave.sources.track_json import read_track_files
+    # Made-up JSON lines, one deliberately broken.
+    _write(Path(workdir) / "t.json", '{"uri": "a"}\n{broken\n')
+    rows = read_track_files(spark, f"{workdir}/t.json", corrupt_column="_bad").collect()
+    assert {(r.uri, r._bad) for r in rows} == {("a", None), (None, "{broken")}

@@ -4,14 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trackweave.schemas import TRACK_SCHEMA
 
 
-def read_track_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_track_files(spark: SparkSession, paths: str | list[str],
+                     corrupt_column: str | None = None) -> DataFrame:
     """Read JSON Lines files with the declared seven-field track schema
-    (never inferred), one document per line, permissive about bad lines."""
-    return spark.read.schema(TRACK_SCHEMA).option("mode", "PERMISSIVE").json(paths)
+    (never inferred), one document per line, permissive about bad lines: an
+    unreadable line becomes an all-null row. With ``corrupt_column`` the raw
+    text of any line that did not parse cleanly is kept in that column."""
+    schema = TRACK_SCHEMA
+    reader = spark.read.option("mode", "PERMISSIVE")
+    if corrupt_column:
+        schema = T.StructType(TRACK_SCHEMA.fields + [T.StructField(corrupt_column, T.StringType())])
+        reader = reader.option("columnNameOfCorruptRecord", corrupt_column)
+    return reader.schema(schema).json(paths)
 
 
 def read_track_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:

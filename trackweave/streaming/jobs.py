@@ -77,19 +77,21 @@ def batch_dir(root: str, batch_id: int) -> str:
 
 
 def start_extract_uris(messages: DataFrame, output: str, checkpoint: str,
-                       available_now: bool = False,
+                       available_now: bool = False, drop_nulls: bool = False,
                        processing_time: str = PROCESSING_TIME,
                        dedupe_within: str | None = None) -> StreamingQuery:
     """Append each micro-batch's URIs as text, one per line, a null URI as a
-    blank line (``<output>/uris``), with the keyed rows
+    blank line unless ``drop_nulls`` (``<output>/uris``), with the keyed rows
     ``(topic, partition, offset, track_uri, failed)`` kept as Parquet
     (``<output>/rows``) for reconciliation."""
     rows = decoded_stream(messages, dedupe_within).select(*MESSAGE_KEY, "track_uri", "failed")
 
     def body(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(batch_dir(f"{output}/rows", batch_id))
-        batch.select("track_uri").write.mode("overwrite").text(
-            batch_dir(f"{output}/uris", batch_id))
+        uris = batch.select("track_uri")
+        if drop_nulls:
+            uris = uris.filter(F.col("track_uri").isNotNull())
+        uris.write.mode("overwrite").text(batch_dir(f"{output}/uris", batch_id))
 
     return _start(rows, checkpoint, _each_nonempty_batch(body), available_now, processing_time)
 
