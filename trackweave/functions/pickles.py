@@ -174,17 +174,26 @@ def archive_records(path: str, data: bytes, with_payload: bool) -> Iterator[tupl
         index += 1
 
 
+def _row_bytes(row: tuple) -> int:
+    return sum(len(v) for v in row if isinstance(v, (str, bytes)))
+
+
 def split_archives_batches(batches: Iterator[pd.DataFrame], with_payload: bool,
-                           rows_per_chunk: int = 5000) -> Iterator[pd.DataFrame]:
+                           rows_per_chunk: int = 5000,
+                           bytes_per_chunk: int = 32 << 20) -> Iterator[pd.DataFrame]:
     """``mapInPandas`` body: (path, content) rows in, archive records out,
-    emitted in bounded chunks so a large archive never builds one huge frame."""
+    emitted in chunks of at most ``rows_per_chunk`` rows or about
+    ``bytes_per_chunk`` bytes, so a large archive (or one with large
+    records) never builds one huge frame."""
     chunk: list[tuple] = []
+    size = 0
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
             for row in archive_records(path, bytes(content), with_payload):
                 chunk.append(row)
-                if len(chunk) >= rows_per_chunk:
+                size += _row_bytes(row)
+                if len(chunk) >= rows_per_chunk or size >= bytes_per_chunk:
                     yield pd.DataFrame(chunk, columns=_ARCHIVE_NAMES)
-                    chunk = []
+                    chunk, size = [], 0
     if chunk:
         yield pd.DataFrame(chunk, columns=_ARCHIVE_NAMES)
