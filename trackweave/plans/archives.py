@@ -28,6 +28,15 @@ def _records(spark: SparkSession, root: str, with_payload: bool = False) -> Data
     return split_archives(archives(read_table(spark, root, "objects")), with_payload)
 
 
+def land_archive_records(spark: SparkSession, root: str, output: str | None = None,
+                         with_payload: bool = False) -> DataFrame:
+    """Split every archive once and land its records (and failure rows) as
+    Parquet, so further reports read records instead of decoding again."""
+    output = output or new_run_dir(spark, "archive-records")
+    _records(spark, root, with_payload).write.mode("errorifexists").parquet(output)
+    return spark.read.parquet(output)
+
+
 def archive_uris(spark: SparkSession, root: str) -> DataFrame:
     """The track URI of every decoded archive record, read directly from the
     archives (no topic hop), as decoded: not stripped or validated."""

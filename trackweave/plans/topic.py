@@ -23,41 +23,81 @@ def _messages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "messages")
 
 
+# ------------------------------------------------ the decoded messages table
+#
+# Decoding is the costly step (Python on every value). A pipeline that runs
+# several reports lands the decoded table once (``land_decoded_messages``)
+# and applies the functions below to it; each job here composes them over
+# the raw messages.
+
+def decoded_table(messages: DataFrame) -> DataFrame:
+    """Every distinct message decoded:
+    ``topic, partition, offset, timestamp, null_value, failed, type_name,
+    track_uri, other_field, reason``."""
+    msgs = messages.withColumn("null_value", F.col("value").isNull())
+    return decoded_messages(msgs, keep=["timestamp", "null_value"])
+
+
+def identifier_records(decoded: DataFrame) -> DataFrame:
+    return decoded.select(*MESSAGE_KEY, "failed", "type_name", "track_uri", "other_field")
+
+
+def quarantine(decoded: DataFrame) -> DataFrame:
+    return decoded.filter("failed").select(*MESSAGE_KEY, "timestamp", "null_value", "reason")
+
+
+def rejected_uris(decoded: DataFrame) -> DataFrame:
+    dec = decoded.filter(F.col("track_uri").isNotNull())
+    valid = F.coalesce(is_valid_when_stripped("track_uri"), F.lit(False))
+    return dec.filter(~valid).select(*MESSAGE_KEY, "track_uri")
+
+
+def uris(decoded: DataFrame) -> DataFrame:
+    return decoded.filter(F.col("track_uri").isNotNull()).select(*MESSAGE_KEY, "track_uri")
+
+
+def valid_uris(decoded: DataFrame) -> DataFrame:
+    valid = F.coalesce(is_valid_when_stripped("track_uri"), F.lit(False))
+    return decoded.filter(valid).select(*MESSAGE_KEY, strip_ws("track_uri").alias("track_uri"))
+
+
+def land_decoded_messages(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Decode every distinct message once and land the result as Parquet,
+    for reports that would otherwise each decode the topic again."""
+    output = output or new_run_dir(spark, "decoded-messages")
+    decoded_table(_messages(spark, root)).write.mode("errorifexists").parquet(output)
+    return spark.read.parquet(output)
+
+
+# ------------------------------------------------------------------- jobs
+
 def decode_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct message decoded safely into an identifier record, with
     a failure flag instead of error text in the data."""
-    return decoded_messages(_messages(spark, root)).select(
-        *MESSAGE_KEY, "failed", "type_name", "track_uri", "other_field")
+    return identifier_records(decoded_messages(_messages(spark, root)))
 
 
 def payload_errors(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine: messages whose value is a tombstone, not one complete
     pickle, or names a module global - with the reason."""
-    msgs = _messages(spark, root).withColumn("null_value", F.col("value").isNull())
-    return decoded_messages(msgs, keep=["timestamp", "null_value"]).filter("failed").select(
-        *MESSAGE_KEY, "timestamp", "null_value", "reason")
+    return quarantine(decoded_table(_messages(spark, root)))
 
 
 def invalid_message_uris(spark: SparkSession, root: str) -> DataFrame:
     """Messages whose extracted URI the list validation would reject."""
-    dec = decoded_messages(_messages(spark, root)).filter(F.col("track_uri").isNotNull())
-    valid = F.coalesce(is_valid_when_stripped("track_uri"), F.lit(False))
-    return dec.filter(~valid).select(*MESSAGE_KEY, "track_uri")
+    return rejected_uris(decoded_messages(_messages(spark, root)))
 
 
 def extracted_uris(messages: DataFrame) -> DataFrame:
     """``(topic, partition, offset, track_uri)`` of every distinct message
     that yields a URI, as decoded (not stripped or validated)."""
-    return decoded_messages(messages).filter(F.col("track_uri").isNotNull()).select(
-        *MESSAGE_KEY, "track_uri")
+    return uris(decoded_messages(messages))
 
 
 def valid_message_uris(messages: DataFrame) -> DataFrame:
     """``(topic, partition, offset, track_uri)`` with the stripped URI of
     every distinct message whose URI is valid."""
-    dec = decoded_messages(messages)
-    return dec.filter(F.coalesce(is_valid_when_stripped("track_uri"), F.lit(False))).select(
-        *MESSAGE_KEY, strip_ws("track_uri").alias("track_uri"))
+    return valid_uris(decoded_messages(messages))
 
 
 def backfill_uri_files(spark: SparkSession, root: str, output: str | None = None,
