@@ -127,24 +127,49 @@ def start_quarantine(messages: DataFrame, output: str, checkpoint: str,
     return _start(rows, checkpoint, _each_nonempty_batch(body), available_now, processing_time)
 
 
+# Largest number of distinct URIs in one micro-batch that is broadcast to the
+# catalog scan (about 2 KB per flattened track, so at most ~40 MB).
+MAX_BROADCAST_KEYS = 20_000
+
+
+def enrich_batch(batch: DataFrame, tracks: DataFrame,
+                 max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Flat catalog rows for one micro-batch of ``(key, track_uri)`` rows.
+
+    The batch's distinct URIs are counted first (the batch is persisted).
+    Within ``max_broadcast_keys`` they are broadcast: the catalog is only
+    scanned and filtered, never shuffled, and the few matching tracks are
+    broadcast back to the messages. Beyond it both joins shuffle, and
+    adaptive execution splits a hot track's messages across tasks.
+    """
+    keys = batch.select(F.col("track_uri").alias("uri")).distinct().persist()
+    try:
+        small = keys.count() <= max_broadcast_keys
+        needed = tracks.join(F.broadcast(keys) if small else keys, "uri", "left_semi")
+        flat = flatten_tracks(needed).withColumnRenamed("track_uri", "uri")
+        flat = F.broadcast(flat) if small else flat
+        joined = batch.join(flat, batch["track_uri"] == flat["uri"]).drop("uri")
+        return joined.select(*MESSAGE_KEY, "track_name", "track_uri", *[
+            c for c in flat.columns if c not in ("track_name", "uri")])
+    finally:
+        keys.unpersist()
+
+
 def start_enrich(messages: DataFrame, catalog: DataFrame, output: str, checkpoint: str,
                  available_now: bool = False,
                  processing_time: str = PROCESSING_TIME,
-                 dedupe_within: str | None = None) -> StreamingQuery:
-    """Enrich each valid message URI from the catalog into flat rows.
-
-    The join runs per micro-batch as an ordinary batch join, so adaptive
-    execution sizes it from the batch: the batch side is broadcast when
-    small, and a hot track's messages are split across tasks otherwise.
-    """
-    rows = with_valid_uri(decoded_stream(messages, dedupe_within)).select(*MESSAGE_KEY, "track_uri")
+                 dedupe_within: str | None = None,
+                 max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> StreamingQuery:
+    """Enrich each valid message URI from the catalog into flat rows, one
+    micro-batch at a time (see ``enrich_batch`` for how the join is sized)."""
+    rows = with_valid_uri(decoded_stream(messages, dedupe_within)).select(
+        *MESSAGE_KEY, "track_uri")
     tracks = catalog.select("uri", "name", "popularity", "duration_ms", "album", "artists",
                             "available_markets")
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        joined = batch.join(tracks, batch["track_uri"] == tracks["uri"]).drop("track_uri")
-        flat = flatten_tracks(joined, keep=MESSAGE_KEY)
-        flat.write.mode("overwrite").parquet(batch_dir(output, batch_id))
+        enrich_batch(batch, tracks, max_broadcast_keys).write.mode("overwrite").parquet(
+            batch_dir(output, batch_id))
 
     return _start(rows, checkpoint, _each_nonempty_batch(body), available_now, processing_time)
 
