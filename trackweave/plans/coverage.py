@@ -9,7 +9,7 @@ from trackweave.functions.text import is_valid_when_stripped, strip_ws
 from trackweave.operators import lists as L
 from trackweave.operators.archives import split_archives
 from trackweave.operators.documents import record_uris
-from trackweave.plans.topic import valid_message_uris
+from trackweave.operators.messages import decoded_messages
 from trackweave.sources.objects import archives
 from trackweave.sources.tables import read_table
 
@@ -27,18 +27,21 @@ def uri_stage_coverage(spark: SparkSession, root: str) -> DataFrame:
     next lost (e.g. produced to the topic but never listed, or listed and
     known but never exported).
 
-    Each source contributes its distinct URIs (map-side combined), so a hot
-    URI reaches the single final aggregation once per source and task.
+    All five sources feed one aggregation combined on the map side, so the
+    job shuffles once, and a hot URI reaches it once per source and task.
     """
-    lists_u = L.distinct_uris(read_table(spark, root, "uri_lines"), per_shard=False)
-    topic_u = valid_message_uris(read_table(spark, root, "messages")).select("track_uri") \
-        .distinct()
+    # Membership needs no per-source deduplication: every source feeds the
+    # one aggregation below, which combines repeats on the map side.
+    lists_u = L.valid_uri_lines(read_table(spark, root, "uri_lines"), dedupe=False)
+    decoded = decoded_messages(read_table(spark, root, "messages"), dedupe=False)
+    topic_u = decoded.filter(F.coalesce(is_valid_when_stripped("track_uri"), F.lit(False))) \
+        .select(strip_ws("track_uri").alias("track_uri"))
     recs = split_archives(archives(read_table(spark, root, "objects"))).filter(~F.col("failed"))
     archive_u = recs.filter(F.coalesce(is_valid_when_stripped("track_uri"), F.lit(False))) \
-        .select(strip_ws("track_uri").alias("track_uri")).distinct()
+        .select(strip_ws("track_uri").alias("track_uri"))
     known_u = read_table(spark, root, "track_catalog").select(F.col("uri").alias("track_uri"))
     exported_u = record_uris(read_table(spark, root, "track_json")) \
-        .select(F.col("uri").alias("track_uri")).filter(F.col("track_uri").isNotNull()).distinct()
+        .select(F.col("uri").alias("track_uri")).filter(F.col("track_uri").isNotNull())
     union = (_flagged(lists_u, "in_lists").unionByName(_flagged(topic_u, "in_topic"))
              .unionByName(_flagged(archive_u, "in_archives"))
              .unionByName(_flagged(known_u, "known"))
