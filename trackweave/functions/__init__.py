@@ -5,6 +5,7 @@ from trackweave.functions.text import (
     TRACK_URI_PREFIX,
     WHITESPACE,
     is_valid_track_uri,
+    is_valid_when_stripped,
     rstrip_ws,
     strip_ws,
 )
@@ -13,6 +14,7 @@ __all__ = [
     "TRACK_URI_PREFIX",
     "WHITESPACE",
     "is_valid_track_uri",
+    "is_valid_when_stripped",
     "join_list",
     "rstrip_ws",
     "strip_ws",
