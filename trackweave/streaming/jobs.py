@@ -136,23 +136,25 @@ def enrich_batch(batch: DataFrame, tracks: DataFrame,
                  max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Flat catalog rows for one micro-batch of ``(key, track_uri)`` rows.
 
-    The batch's distinct URIs are counted first (the batch is persisted).
-    Within ``max_broadcast_keys`` they are broadcast: the catalog is only
-    scanned and filtered, never shuffled, and the few matching tracks are
-    broadcast back to the messages. Beyond it both joins shuffle, and
-    adaptive execution splits a hot track's messages across tasks.
+    The batch's URIs are counted first: its row count (the batch is
+    persisted, so this is cheap) bounds its distinct URIs, and only a larger
+    batch counts distinct URIs, which needs a shuffle. Within ``max_broadcast_keys``
+    they are broadcast: the catalog is only scanned and filtered, never
+    shuffled, and the few matching tracks are broadcast back to the
+    messages. Beyond it both joins shuffle, and adaptive execution splits a
+    hot track's messages across tasks.
     """
-    keys = batch.select(F.col("track_uri").alias("uri")).distinct().persist()
-    try:
+    keys = batch.select(F.col("track_uri").alias("uri"))
+    small = batch.count() <= max_broadcast_keys
+    if not small:
+        keys = keys.distinct()
         small = keys.count() <= max_broadcast_keys
-        needed = tracks.join(F.broadcast(keys) if small else keys, "uri", "left_semi")
-        flat = flatten_tracks(needed).withColumnRenamed("track_uri", "uri")
-        flat = F.broadcast(flat) if small else flat
-        joined = batch.join(flat, batch["track_uri"] == flat["uri"]).drop("uri")
-        return joined.select(*MESSAGE_KEY, "track_name", "track_uri", *[
-            c for c in flat.columns if c not in ("track_name", "uri")])
-    finally:
-        keys.unpersist()
+    needed = tracks.join(F.broadcast(keys) if small else keys, "uri", "left_semi")
+    flat = flatten_tracks(needed).withColumnRenamed("track_uri", "uri")
+    flat = F.broadcast(flat) if small else flat
+    joined = batch.join(flat, batch["track_uri"] == flat["uri"]).drop("uri")
+    return joined.select(*MESSAGE_KEY, "track_name", "track_uri", *[
+        c for c in flat.columns if c not in ("track_name", "uri")])
 
 
 def start_enrich(messages: DataFrame, catalog: DataFrame, output: str, checkpoint: str,
