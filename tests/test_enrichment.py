@@ -28,7 +28,9 @@ def _valid_keys(root):
     return per_shard
 
 
-def test_serialize_documents_round_trip(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_serialize_documents_round_trip(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     cat = _catalog(sf001)
     rows = catalog.serialize_documents(spark, sf001).collect()
     assert len(rows) == len(cat)
@@ -37,7 +39,9 @@ def test_serialize_documents_round_trip(spark, sf001):
         assert json.loads(r.document) == cat[r.uri]
 
 
-def test_enrich_shards_and_global(spark, sf001, workdir):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_enrich_shards_and_global(spark, request, folder, workdir):
+    sf001 = request.getfixturevalue(folder)
     cat = _catalog(sf001)
     keys = _valid_keys(sf001)
     got = enrichment.enrich_shards(spark, sf001, output=f"{workdir}/shards").collect()
@@ -68,7 +72,9 @@ def test_enrich_shards_replaces_shard_output(spark, sf001, workdir):
 
 
 @pytest.mark.parametrize("job", [lists.lookup_batches, enrichment.enrich_batched_status])
-def test_batch_laws(spark, sf001, job):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_batch_laws(spark, request, folder, job):
+    sf001 = request.getfixturevalue(folder)
     keys = _valid_keys(sf001)
     cat = _catalog(sf001)
     rows = job(spark, sf001).collect()
