@@ -192,3 +192,16 @@ def test_service_lookup_equals_catalog_join_under_throttling(spark, tiny):
     for r in out:
         if r.status == "found":
             assert json.loads(r.document) == docs[r.track_uri]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_enrich_pending(spark, request, folder, workdir):
+    root = request.getfixturevalue(folder)
+    cat = _catalog(root)
+    pending = {(r.shard, r.track_uri) for r in enrichment.pending_lookup_keys(spark, root)
+               .collect()}
+    got = enrichment.enrich_pending(spark, root, output=f"{workdir}/pending").collect()
+    assert {(r.shard, r.track_uri) for r in got} == {(s, u) for s, u in pending if u in cat}
+    assert len(got) == len({(r.shard, r.track_uri) for r in got})
+    for r in got:
+        assert json.loads(r.document) == cat[r.track_uri]
