@@ -165,3 +165,13 @@ def test_enrich_batch_same_either_side_of_the_broadcast_bound(spark, sf001, limi
     assert got.columns == expected.columns
     assert_same(spark_rows(got), spark_rows(expected), f"enrich_batch limit={limit}")
     batch.unpersist()
+
+
+def test_stream_queries_accept_a_folder_layout(spark, tiny, workdir):
+    import shutil
+    root = Path(workdir) / "tables"
+    (root / "messages.parquet").mkdir(parents=True)
+    shutil.copy(f"{tiny}/messages.parquet", root / "messages.parquet" / "part-00000.parquet")
+    got = queries.stream_valid_uris(spark, str(root))
+    expected = topic.valid_message_uris(read_table(spark, tiny, "messages"))
+    assert_same(spark_rows(got), spark_rows(expected), "folder layout")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackweave.session import new_run_dir
-from trackweave.sources.tables import read_table
+from trackweave.sources.tables import read_table, table_path
 from trackweave.streaming import jobs
 from trackweave.streaming.source import landed_stream
 
@@ -19,6 +19,11 @@ MESSAGES_FILE = "messages.parquet"
 
 
 def _stream(spark: SparkSession, root: str) -> DataFrame:
+    """Replay ``<root>/messages.parquet`` as a stream, whether it is one file
+    (streamed from its folder with a name filter) or a folder of part files."""
+    path = table_path(root, "messages")
+    if any(f"/{MESSAGES_FILE}/" in f for f in spark.read.parquet(path).inputFiles()):
+        return landed_stream(spark, path)
     return landed_stream(spark, root, MESSAGES_FILE)
 
 
