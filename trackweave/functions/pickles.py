@@ -85,7 +85,7 @@ def identifier_fields(obj: Any) -> tuple[str | None, str | None]:
     if isinstance(obj, str):
         try:
             obj = json.loads(obj)
-        except ValueError:
+        except (ValueError, RecursionError):
             return None, None
     if not isinstance(obj, dict):
         return None, None
@@ -168,7 +168,13 @@ def archive_records(path: str, data: bytes, with_payload: bool) -> Iterator[tupl
             yield (path, index, start, True, _reason(exc), None, None, None, None, None)
             return
         uri, other = identifier_fields(obj)
-        payload = pickle.dumps(obj, protocol=REPICKLE_PROTOCOL) if with_payload else None
+        payload = None
+        if with_payload:
+            try:
+                payload = pickle.dumps(obj, protocol=REPICKLE_PROTOCOL)
+            except RecursionError as exc:  # decodable, but too deep to write again
+                yield (path, index, start, True, _reason(exc), None, None, None, None, None)
+                return
         yield (path, index, start, False, None, type(obj).__name__, uri, other,
                display_chars(obj), payload)
         index += 1
