@@ -24,6 +24,10 @@ CASES = [
     ("flatten_catalog", catalog.flatten_catalog, catalog.FLATTEN_CATALOG_SQL),
     ("lossy_flattening", catalog.lossy_flattening, catalog.LOSSY_FLATTENING_SQL),
     ("json_corrupt_lines", export.json_corrupt_lines, export.JSON_CORRUPT_LINES_SQL),
+    ("count_track_records", export.count_track_records, export.COUNT_TRACK_RECORDS_SQL),
+    ("lookup_every_line", enrichment.lookup_every_line, enrichment.LOOKUP_EVERY_LINE_SQL),
+    ("pending_lookup_keys", enrichment.pending_lookup_keys, enrichment.PENDING_LOOKUP_KEYS_SQL),
+    ("unexported_uris", enrichment.unexported_uris, enrichment.UNEXPORTED_URIS_SQL),
     ("partition_offsets", topic.partition_offsets, topic.PARTITION_OFFSETS_SQL),
     ("relanded_messages", topic.relanded_messages, topic.RELANDED_MESSAGES_SQL),
 ]

@@ -37,3 +37,25 @@ FLAT_SELECT = """
   coalesce(array_to_string(list_transform(t.artists, lambda x: x.name), ', '), '') AS artist_names,
   coalesce(array_to_string(list_transform(t.artists, lambda x: x.uri), ', '), '') AS artist_uris,
   coalesce(array_to_string(t.available_markets, ', '), '') AS available_markets"""
+
+
+def rstrip_sql(expr: str) -> str:
+    return f"regexp_replace({expr}, '{WS_CLASS}+$', '')"
+
+
+# Kinds of enriched JSON lines: blank, object, array or corrupt.
+JSON_KIND_SQL = """CASE WHEN regexp_full_match(line, '[ \\t\\r\\n]*') THEN 'blank'
+       WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN 'object'
+       WHEN json_valid(line) AND json_type(line) = 'ARRAY' THEN 'array'
+       ELSE 'corrupt' END"""
+
+# ``uri`` of every record an object or array line yields, with the shard:
+# CTE ``exported(shard, uri)``.
+EXPORTED_CTE = f"""
+kinds AS (SELECT shard, line, {JSON_KIND_SQL} AS kind FROM track_json),
+exported AS (
+  SELECT shard, json_extract_string(line, '$.uri') AS uri FROM kinds WHERE kind = 'object'
+  UNION ALL
+  SELECT shard, json_extract_string(e, '$.uri') AS uri
+  FROM kinds, unnest(CAST(json_extract(line, '$[*]') AS JSON[])) AS u(e) WHERE kind = 'array'
+)"""
