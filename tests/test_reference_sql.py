@@ -25,6 +25,8 @@ CASES = [
     ("lossy_flattening", catalog.lossy_flattening, catalog.LOSSY_FLATTENING_SQL),
     ("json_corrupt_lines", export.json_corrupt_lines, export.JSON_CORRUPT_LINES_SQL),
     ("count_track_records", export.count_track_records, export.COUNT_TRACK_RECORDS_SQL),
+    ("duplicate_exports", export.duplicate_exports, export.DUPLICATE_EXPORTS_SQL),
+    ("stale_exports", export.stale_exports, export.STALE_EXPORTS_SQL),
     ("lookup_every_line", enrichment.lookup_every_line, enrichment.LOOKUP_EVERY_LINE_SQL),
     ("pending_lookup_keys", enrichment.pending_lookup_keys, enrichment.PENDING_LOOKUP_KEYS_SQL),
     ("unexported_uris", enrichment.unexported_uris, enrichment.UNEXPORTED_URIS_SQL),

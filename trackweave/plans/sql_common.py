@@ -59,3 +59,28 @@ exported AS (
   SELECT shard, json_extract_string(e, '$.uri') AS uri
   FROM kinds, unnest(CAST(json_extract(line, '$[*]') AS JSON[])) AS u(e) WHERE kind = 'array'
 )"""
+
+# Records of the enriched lines with the fields the export reads, typed as a
+# JSON reader with the declared schema would (a wrong type gives null):
+# CTE ``fields(shard, path, line_no, uri, name, popularity, duration_ms, album_uri)``.
+RECORD_FIELDS_CTE = f"""
+line_kinds AS (SELECT shard, path, line_no, line, {JSON_KIND_SQL} AS kind FROM track_json),
+recs AS (
+  SELECT shard, path, line_no, CAST(line AS JSON) AS doc FROM line_kinds WHERE kind = 'object'
+  UNION ALL
+  SELECT shard, path, line_no, e AS doc
+  FROM line_kinds, unnest(CAST(json_extract(line, '$[*]') AS JSON[])) AS u(e)
+  WHERE kind = 'array'
+),
+fields AS (
+  SELECT shard, path, line_no,
+    json_extract_string(doc, '$.uri') AS uri,
+    json_extract_string(doc, '$.name') AS name,
+    CASE WHEN json_type(doc, '$.popularity') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract_string(doc, '$.popularity') AS INTEGER) END AS popularity,
+    CASE WHEN json_type(doc, '$.duration_ms') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract_string(doc, '$.duration_ms') AS INTEGER) END AS duration_ms,
+    CASE WHEN json_type(doc, '$.album') = 'OBJECT'
+         THEN json_extract_string(doc, '$.album.uri') END AS album_uri
+  FROM recs
+)"""
