@@ -26,6 +26,9 @@ CASES = [
     ("json_corrupt_lines", export.json_corrupt_lines, export.JSON_CORRUPT_LINES_SQL),
     ("count_track_records", export.count_track_records, export.COUNT_TRACK_RECORDS_SQL),
     ("duplicate_exports", export.duplicate_exports, export.DUPLICATE_EXPORTS_SQL),
+    ("export_flat_tracks", export.flat_tracks, export.EXPORT_FLAT_TRACKS_SQL),
+    ("distinct_flat_tracks", export.distinct_flat_tracks, export.DISTINCT_FLAT_TRACKS_SQL),
+    ("flat_tracks_csv_lossless", export.flat_tracks_csv_lossless, export.EXPORT_FLAT_TRACKS_SQL),
     ("stale_exports", export.stale_exports, export.STALE_EXPORTS_SQL),
     ("lookup_every_line", enrichment.lookup_every_line, enrichment.LOOKUP_EVERY_LINE_SQL),
     ("pending_lookup_keys", enrichment.pending_lookup_keys, enrichment.PENDING_LOOKUP_KEYS_SQL),

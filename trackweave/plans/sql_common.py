@@ -84,3 +84,48 @@ fields AS (
          THEN json_extract_string(doc, '$.album.uri') END AS album_uri
   FROM recs
 )"""
+
+
+def _joined_list(array_expr: str, element_expr: str) -> str:
+    """Elements of a JSON array (null unless it is one) mapped by
+    ``element_expr`` over ``x``, nulls skipped, joined with ', '; '' when
+    absent."""
+    return (f"coalesce(array_to_string(list_filter(list_transform("
+            f"CASE WHEN json_type({array_expr}) = 'ARRAY' THEN CAST({array_expr} AS JSON[]) END, "
+            f"lambda x: {element_expr}), lambda v: v IS NOT NULL), ', '), '')")
+
+
+# Nine flat columns of every record the enriched lines yield, as the export
+# writes them: CTE ``flat`` (a corrupt line gives one all-null record).
+FLAT_RECORDS_CTE = f"""
+flat_kinds AS (SELECT line, {JSON_KIND_SQL} AS kind FROM track_json),
+flat_docs AS (
+  SELECT CAST(line AS JSON) AS doc FROM flat_kinds WHERE kind = 'object'
+  UNION ALL
+  SELECT e AS doc FROM flat_kinds, unnest(CAST(json_extract(line, '$[*]') AS JSON[])) AS u(e)
+  WHERE kind = 'array'
+  UNION ALL
+  SELECT CAST(NULL AS JSON) AS doc FROM flat_kinds WHERE kind = 'corrupt'
+),
+flat AS (
+  SELECT
+    json_extract_string(doc, '$.name') AS track_name,
+    json_extract_string(doc, '$.uri') AS track_uri,
+    CASE WHEN json_type(doc, '$.popularity') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract_string(doc, '$.popularity') AS INTEGER) END AS popularity,
+    CASE WHEN json_type(doc, '$.duration_ms') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract_string(doc, '$.duration_ms') AS INTEGER) END AS duration_ms,
+    CASE WHEN json_type(doc, '$.album') = 'OBJECT'
+         THEN json_extract_string(doc, '$.album.uri') END AS album_uri,
+    CASE WHEN json_type(doc, '$.album') = 'OBJECT'
+         THEN {_joined_list("json_extract(doc, '$.album.artists')",
+                            "json_extract_string(x, '$.uri')")}
+         ELSE '' END AS album_artist_uris,
+    {_joined_list("json_extract(doc, '$.artists')", "json_extract_string(x, '$.name')")}
+      AS artist_names,
+    {_joined_list("json_extract(doc, '$.artists')", "json_extract_string(x, '$.uri')")}
+      AS artist_uris,
+    {_joined_list("json_extract(doc, '$.available_markets')", "json_extract_string(x, '$')")}
+      AS available_markets
+  FROM flat_docs
+)"""
