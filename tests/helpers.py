@@ -21,12 +21,12 @@ def _norm(v):
         return None if math.isnan(v) else round(v, 9)
     if isinstance(v, Decimal):
         return float(v)
+    if hasattr(v, "asDict"):  # a nested Row is a tuple too; compare it by field
+        return _norm(v.asDict(recursive=True))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return _norm(v.asDict(recursive=True))
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     return v

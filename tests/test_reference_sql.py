@@ -27,6 +27,7 @@ CASES = [
     ("count_track_records", export.count_track_records, export.COUNT_TRACK_RECORDS_SQL),
     ("duplicate_exports", export.duplicate_exports, export.DUPLICATE_EXPORTS_SQL),
     ("export_flat_tracks", export.flat_tracks, export.EXPORT_FLAT_TRACKS_SQL),
+    ("read_track_documents", export.read_track_documents, export.READ_TRACK_DOCUMENTS_SQL),
     ("distinct_flat_tracks", export.distinct_flat_tracks, export.DISTINCT_FLAT_TRACKS_SQL),
     ("flat_tracks_csv_lossless", export.flat_tracks_csv_lossless, export.EXPORT_FLAT_TRACKS_SQL),
     ("stale_exports", export.stale_exports, export.STALE_EXPORTS_SQL),
