@@ -1,15 +1,17 @@
 """Near-duplicate documents: an exact Jaccard join on word n-grams.
 
-Two sets can only be alike enough if the rarest few n-grams of both have one in
-common (prefix filter), so documents meet on those alone. Length and position
-of the common n-gram rule out most of the rest, and how the n-grams behind it
-spread over ranges of the hash rules out more (suffix filter), before a pair is
-verified on the whole texts, once.
-
-Documents with equal sets are taken as one. In a group that shares an n-gram all
-are compared with one of them first; only those that no chain of links connects
-are compared with each other after that. So a large group of near copies costs
-one comparison each, and no link that joins two components is missed.
+Two sets can only be alike enough if the rarest few n-grams of both (their
+prefixes) have one in common, so documents meet on those alone. Their lengths
+rule out many pairs, and what the prefixes share together with all that stands
+behind them rules out more (positional filter), as does the way the n-grams
+spread over ranges of the hash (suffix filter), before a pair is verified on
+the whole texts, once.
+
+Documents with equal sets are taken as one. Each is first compared with the one
+it meets most often as the first of a group; only those that no chain of links
+connects are compared with each other after that. So a large group of near
+copies costs about one comparison each, and no link that joins two components
+is missed.
 """
 
 from __future__ import annotations
@@ -27,12 +29,13 @@ from trackweave.llm.components import connected_components
 from trackweave.llm.texts import land, map_texts, read_documents
 
 #: Cells of the frequency sketch (a power of two) and of each block it travels in.
-SKETCH_CELLS, BLOCK_CELLS = 1 << 20, 1 << 14
+SKETCH_CELLS, BLOCK_CELLS = 1 << 22, 1 << 16
+_CELL = np.uint64(64 - SKETCH_CELLS.bit_length() + 1)  # shifts a hash to its cell
 CACHED_WORDS = 500_000
 _MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                     0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3], np.uint64)
-#: One n-gram of a prefix: low bits of its hash, its set, the set's size, and its place.
-_ENTRY = np.dtype([("gram", "<u4"), ("set", "<i8"), ("size", "<u4"), ("at", "<u2")])
+#: One n-gram of a prefix: low bits of its hash, and its set.
+_ENTRY = np.dtype([("gram", "<u4"), ("set", "<i8")])
 
 
 class _WordHashes(dict):
@@ -74,7 +77,7 @@ def frequency_sketch(docs: DataFrame, n: int, text_col: str) -> np.ndarray:
         cells = np.zeros(SKETCH_CELLS, np.uint32)
         for batch in batches:
             for text in batch.column(0).cast(pa.binary()):
-                found = shingles(text.as_py() or b"", n) >> np.uint64(44)
+                found = shingles(text.as_py() or b"", n) >> _CELL
                 np.add.at(cells, found.astype(np.int64), np.uint32(1))
         yield _blocks(cells)
 
@@ -115,7 +118,7 @@ def rarity_classes(cells: np.ndarray) -> np.ndarray:
 def _prefix(grams: np.ndarray, classes: np.ndarray, percent: int) -> np.ndarray:
     """The rarest n-grams, of which two sets that are alike enough share one."""
     count = len(grams) - -(-percent * len(grams) // 100) + 1
-    kind = classes[(grams >> np.uint64(44)).astype(np.int64)]
+    kind = classes[(grams >> _CELL).astype(np.int64)]
     return grams[np.argsort(kind, kind="stable")[:count]] if kind.any() else grams[:count]
 
 
@@ -136,8 +139,7 @@ def prefix_index(docs: DataFrame, classes: np.ndarray, *, n: int, percent: int,
                     prefix = _prefix(found, sent.value, percent)
                     entry = np.zeros(len(prefix), _ENTRY)
                     entry["gram"] = prefix & np.uint64(0xFFFFFFFF)
-                    entry["set"], entry["size"] = sets[-1], len(found)
-                    entry["at"] = np.minimum(np.arange(len(prefix)), 0xFFFF)
+                    entry["set"] = sets[-1]
                     grams.append(prefix)
                     entries.append(entry)
             packed: list[list] = [[] for _ in texts]
@@ -158,34 +160,37 @@ def prefix_index(docs: DataFrame, classes: np.ndarray, *, n: int, percent: int,
 
 
 def shared_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Entries whose n-gram stands in the prefix of several sets, each with its
-    group's ``pivot``."""
-    names = ["gram", "set", "size", "at", "pivot", "pivot_size", "pivot_at"]
+    """``gram`` and ``set`` where several sets have the n-gram in their prefix, and
+    the first of these sets as ``pivot``."""
     data = [np.frombuffer(row, _ENTRY) for batch in batches for row in batch.column(0).to_pylist()]
     if not data:
         return
     every = np.concatenate(data)
     every = every[np.lexsort((every["set"], every["gram"]))]
-    again = np.concatenate([[False], (every["gram"][1:] == every["gram"][:-1])
-                            & (every["set"][1:] == every["set"][:-1])])
-    every = every[~again]
-    first = np.concatenate([[True], every["gram"][1:] != every["gram"][:-1]])
-    starts = np.flatnonzero(first)
+    same = every["gram"][1:] == every["gram"][:-1]
+    every = every[np.concatenate([[True], ~(same & (every["set"][1:] == every["set"][:-1]))])]
+    starts = np.flatnonzero(np.concatenate([[True], every["gram"][1:] != every["gram"][:-1]]))
     counts = np.diff(np.append(starts, len(every)))
     kept, pivot = np.repeat(counts > 1, counts), np.repeat(starts, counts)
-    own, pivot = every[kept], every[pivot[kept]]
+    own, pivot = every[kept], every["set"][pivot[kept]]
     for i in range(0, len(own), 100_000):
-        a, b = own[i:i + 100_000], pivot[i:i + 100_000]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(x.astype(np.int64)) for x in (a["gram"], a["set"], a["size"], a["at"],
-                                                    b["set"], b["size"], b["at"])], names)
+            [pa.array(own["gram"][i:i + 100_000].astype(np.int64)),
+             pa.array(own["set"][i:i + 100_000].copy()), pa.array(pivot[i:i + 100_000])],
+            ["gram", "set", "pivot"])
 
 
-def passes_filters(a: dict, b: dict, percent: int):
-    """Length and position: whether what can still be common is enough."""
-    common = 1 + F.least(a["size"] - a["at"] - 1, b["size"] - b["at"] - 1)
-    return ((100 * F.least(a["size"], b["size"]) >= percent * F.greatest(a["size"], b["size"]))
-            & (common * (100 + percent) >= percent * (a["size"] + b["size"])))
+def possible(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Of pairs ``(a, b)`` of sets those whose sizes allow a link, as does what may
+    still be common behind the prefixes, where ``common`` says how much is within."""
+    small, large = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
+    behind = F.ceil(large * percent / 100) - 1
+    return (pairs.join(sizes.select(F.col("set").alias("a"), F.col("size").alias("size_a")), "a")
+            .join(sizes.select(F.col("set").alias("b"), F.col("size").alias("size_b")), "b")
+            .filter((100 * small >= percent * large)
+                    & ((F.coalesce("common", small) + behind) * (100 + percent)
+                       >= percent * (small + large)))
+            .select("a", "b"))
 
 
 def _alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -238,39 +243,48 @@ def near_duplicates(docs: DataFrame, *, n: int = 5, percent: int = 75, text_col:
     members = index.select("id", "size", "set")
     shared = land(index.filter(F.size("packed") > 0).select(F.explode("packed").alias("p"))
                   .select("p.part", "p.entries").repartitionById(parts, "part").select("entries")
-                  .mapInArrow(shared_prefixes, ", ".join(f"{c} bigint" for c in (
-                      "gram", "set", "size", "at", "pivot", "pivot_size", "pivot_at"))), "near-shared")
-
-    owners = (shared.select("set").distinct().join(
-        members.groupBy("set").agg(F.min(F.struct("id")).alias("owner")), "set"))
-    texts = land(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(
-        owners, F.col("_id").eqNullSafe(F.col("owner.id"))).select("set", "text"), "near-texts")
-
-    a = {"size": F.col("pivot_size"), "at": F.col("pivot_at")}
-    b = {"size": F.col("size"), "at": F.col("at")}
-    stars = (shared.filter((F.col("pivot") != F.col("set")) & passes_filters(a, b, percent))
-             .select(F.col("pivot").alias("a"), F.col("set").alias("b")).distinct())
-    links = land(verify(stars, texts, n, percent), "near-links")
-    classes_ = land(connected_components(links), "near-classes")
-
-    # What one comparison each didn't connect.
-    known = (shared.join(classes_, F.col("set") == F.col("node"), "left")
-             .select("gram", "set", "size", "at", F.coalesce("component", "set").alias("component")))
-    apart = known.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-    open_ = known.join(apart.filter("x != y").select("gram"), "gram")
-    left = open_.select("gram", F.struct("set", "size", "at", "component").alias("l"))
-    right = open_.select("gram", F.struct("set", "size", "at", "component").alias("r"))
-    rest = (left.join(right, "gram")
-            .filter((F.col("l.set") < F.col("r.set")) & (F.col("l.component") != F.col("r.component"))
-                    & passes_filters({k: F.col(f"l.{k}") for k in ("size", "at")},
-                                     {k: F.col(f"r.{k}") for k in ("size", "at")}, percent))
-            .select(F.col("l.set").alias("a"), F.col("r.set").alias("b")).distinct()
-            .join(stars, ["a", "b"], "left_anti"))
-    more = verify(rest, texts, n, percent)
-    joined = connected_components(links.unionByName(more))
-
-    by_set = members.groupBy("set").agg(F.min("id").alias("least"), F.max("size").alias("_size"))
-    classed = (by_set.join(joined, F.col("set") == F.col("node"), "left")
+                  .mapInArrow(shared_prefixes, "gram bigint, set bigint, pivot bigint"), "near-shared")
+    met = land(shared.filter("set != pivot").groupBy(F.col("pivot").alias("a"), F.col("set").alias("b"))
+               .agg(F.count(F.lit(1)).alias("common")), "near-met")
+    sets = members.groupBy("set").agg(F.max("size").alias("size"), F.min("id").alias("least"))
+    meeting = met.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    sizes = land(sets.join(meeting, "set"), "near-sizes")
+    texts = land(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
+                 .join(sizes.select("set", "least"), F.col("_id").eqNullSafe(F.col("least")))
+                 .select("set", "text"), "near-texts")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        return land(verify(possible(pairs, sizes, percent), texts, n, percent), "near-links")
+
+    def apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+        one = classes.select(F.col("node").alias("a"), F.col("component").alias("_a"))
+        other = classes.select(F.col("node").alias("b"), F.col("component").alias("_b"))
+        return (pairs.join(one, "a", "left").join(other, "b", "left")
+                .filter(F.coalesce("_a", "a") != F.coalesce("_b", "b")).drop("_a", "_b"))
+
+    # In other groups a pivot may be an ordinary member, so what it has in common isn't known.
+    unknown = F.lit(None).cast("bigint").alias("common")
+    # First the pivot met most often, then the others, then all that is still apart.
+    best = met.groupBy("b").agg(F.max("common").alias("common"))
+    best = met.join(best, ["b", "common"]).groupBy("b", "common").agg(F.min("a").alias("a"))
+    links = linked(best.select("a", "b", unknown))
+    classes_ = connected_components(links)
+    others = land(apart(met, classes_).join(best, ["a", "b"], "left_anti"), "near-others")
+    links = links.unionByName(linked(others.select("a", "b", unknown)))
+    classes_ = connected_components(links)
+    open_ = apart(met, classes_).select(F.col("a").alias("pivot"), F.col("b").alias("set"))
+    grams = shared.join(open_, ["pivot", "set"]).select("gram", "pivot").distinct()
+    open_ = land(shared.join(grams, ["gram", "pivot"]).join(
+        classes_.withColumnRenamed("node", "set"), "set", "left")
+        .select("gram", "pivot", "set", F.coalesce("component", "set").alias("component")), "near-open")
+    left, right = (open_.select("gram", "pivot", F.col("set").alias(c), F.col("component").alias(f"_{c}"))
+                   for c in ("a", "b"))
+    rest = (left.join(right, ["gram", "pivot"]).filter("a < b and _a != _b")
+            .groupBy("a", "b").agg(F.count(F.lit(1)).alias("common"))
+            .join(met, ["a", "b"], "left_anti"))
+    joined = connected_components(links.unionByName(linked(rest)))
+
+    classed = (sets.join(joined, F.col("set") == F.col("node"), "left")
                .select("set", "least", F.coalesce("component", "set").alias("component")))
     least = classed.groupBy("component").agg(F.min("least").alias("component_id"))
     named = classed.join(least, "component").select("set", "component_id")

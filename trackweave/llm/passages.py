@@ -25,7 +25,7 @@ from trackweave.llm.texts import land, map_texts, read_documents
 #: Bytes of the strings whose hashes choose the anchors.
 GRAM = 64
 #: Bytes of segments that are put in suffix order at a time.
-SORTED_BYTES = 8 << 20
+SORTED_BYTES = 2 << 20
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -89,19 +89,35 @@ def cut_segments(docs: DataFrame, length: int, text_col: str, id_col: str) -> Da
 
 
 def _ranks(data: np.ndarray, length: int) -> np.ndarray:
-    """Rank of the ``length`` bytes from each place on, in suffix order, by doubling.
+    """Rank of the ``length`` bytes from each place on, in suffix order.
+
+    Sorted by their first eight bytes, places that are still equal are sorted
+    again by the rank of what follows, which doubles the bytes compared.
     ``data`` must go on for ``length`` bytes after the last place of interest."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    padded = np.concatenate([data, np.zeros(length, np.uint8)])
     words = np.zeros(len(data), np.uint64)
     for i in range(8):
         words = words << np.uint64(8) | padded[i:i + len(data)]
-    ranks, size = np.unique(words, return_inverse=True)[1].astype(np.uint64), 8
-    while size < length:
+    ranks = np.zeros(len(padded), np.uint64)
+    places, size = np.arange(len(data)), 8
+    keys, old = words, np.zeros(len(data), np.uint64)
+    while True:
+        order = np.argsort(keys)
+        places, keys, old = places[order], keys[order], old[order]
+        new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        group = np.flatnonzero(np.concatenate([[True], old[1:] != old[:-1]]))
+        counts = np.diff(np.append(new, len(keys)))
+        within = new - group[np.searchsorted(group, new, side="right") - 1]
+        ranks[places] = np.repeat(old[new] + within.astype(np.uint64), counts)
+        if size >= length:
+            return ranks[:len(data)]
+        places = places[np.repeat(counts > 1, counts)]  # the others' order is settled
+        if not len(places):
+            return ranks[:len(data)]
         step = min(size, length - size)
-        after = np.concatenate([ranks[step:], np.zeros(step, np.uint64)])
-        ranks = np.unique(ranks << np.uint64(32) | after, return_inverse=True)[1].astype(np.uint64)
+        old = ranks[places]
+        keys = old << np.uint64(32) | ranks[places + step]
         size += step
-    return ranks
 
 
 def _copied(bodies: list[bytes], length: int, earlier_only: bool) -> list[list[tuple[int, int]]]:
