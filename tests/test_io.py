@@ -104,9 +104,20 @@ def test_read_list_files_without_line_numbers(spark, workdir):
     b1 = Path(workdir) / "bucket-a"
     _write(b1 / "track_uris/part-00000.txt", "spotify:track:A\nspotify:track:B\n")
     rows = read_list_files(spark, [str(b1)], line_numbers=False).collect()
-    assert sorted((r.shard, r.path, r.line_no, r.line) for r in rows) == [
-        (1, "track_uris/part-00000.txt", None, "spotify:track:A"),
-        (1, "track_uris/part-00000.txt", None, "spotify:track:B")]
+    assert sorted((r.shard, r.path, r.line) for r in rows) == [
+        (1, "track_uris/part-00000.txt", "spotify:track:A"),
+        (1, "track_uris/part-00000.txt", "spotify:track:B")]
+    assert len({r.line_no for r in rows}) == 2
+
+
+def test_read_list_files_from_roots_that_need_quoting(spark, workdir):
+    roots = [Path(workdir) / name for name in ("plain", "with space", "half%")]
+    for i, root in enumerate(roots):
+        _write(root / "track_uris/part-00000.txt", f"spotify:track:{i}\n")
+    buckets = [f"file://{roots[0]}", str(roots[1]), str(roots[2])]
+    rows = read_list_files(spark, buckets).collect()
+    assert sorted((r.shard, r.path, r.line) for r in rows) == [
+        (i + 1, "track_uris/part-00000.txt", f"spotify:track:{i}") for i in range(3)]
 
 
 def test_missing_bucket_fails_the_read(spark, workdir):

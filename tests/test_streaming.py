@@ -153,17 +153,16 @@ def test_bounded_dedup_matches_within_its_delay(spark, sf001, workdir):
     assert_same(spark_rows(got), spark_rows(expected), "bounded dedup")
 
 
-@pytest.mark.parametrize("limit", [0, 10**6])
-def test_enrich_batch_same_either_side_of_the_broadcast_bound(spark, sf001, limit):
+def test_enrich_batch_equals_the_plain_join(spark, sf001):
     msgs = read_table(spark, sf001, "messages")
     batch = topic.valid_message_uris(msgs).persist()
     cat = read_table(spark, sf001, "track_catalog")
     got = jobs.enrich_batch(batch, cat.select("uri", "name", "popularity", "duration_ms",
-                                              "album", "artists", "available_markets"), limit)
+                                              "album", "artists", "available_markets"))
     expected = flatten_tracks(batch.join(cat, batch.track_uri == cat.uri).drop("track_uri"),
                               keep=["topic", "partition", "offset"])
     assert got.columns == expected.columns
-    assert_same(spark_rows(got), spark_rows(expected), f"enrich_batch limit={limit}")
+    assert_same(spark_rows(got), spark_rows(expected), "enrich_batch")
     batch.unpersist()
 
 

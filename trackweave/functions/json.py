@@ -6,14 +6,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trackweave.functions.text import strip_ws
 from trackweave.schemas import TRACK_SCHEMA
 
-# Characters a JSON reader skips between tokens; a line of only these is blank.
-JSON_WHITESPACE = " \t\r\n"
+def is_blank_line(line: Column) -> Column:
+    return strip_ws(line) == F.lit("")
 
 
-def is_blank_line(line: Column) -> Column:
-    return F.btrim(line, F.lit(JSON_WHITESPACE)) == F.lit("")
+def is_document_line(line: Column) -> Column:
+    """Exactly one JSON object or one JSON array, with nothing after it."""
+    one_value = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+    return F.coalesce(one_value & F.trim(line).rlike(r"^\s*[{\[]"), F.lit(False))
+
+
+def line_documents(line: Column) -> Column:
+    """The JSON text of the object on a line, or of each element of its array."""
+    return F.when(F.trim(line).rlike(r"^\s*\["), F.from_json(line, "array<string>")).otherwise(F.array(line))
 
 
 def line_records(line: Column, schema: T.StructType = TRACK_SCHEMA) -> Column:
@@ -22,24 +30,20 @@ def line_records(line: Column, schema: T.StructType = TRACK_SCHEMA) -> Column:
     Mirrors a line-delimited JSON reader in permissive mode: a blank line
     gives none, an object gives one, an array gives one per element, and any
     other line (``{broken``, ``null``, a bare string) gives one all-null
-    record. A field of the wrong type, or an integer out of range, is null
-    while the rest of the record survives.
+    record, as does an array's element that is no object. A field of the wrong
+    type, or an integer out of range, is null while the rest survives.
     """
-    parsed = F.from_json(line, T.ArrayType(schema))
     null_record = F.lit(None).cast(schema)
-    n_elements = F.json_array_length(line)
     return (
         F.when(is_blank_line(line), F.array().cast(T.ArrayType(schema)))
-        .when(parsed.isNotNull(), parsed)
-        .when(n_elements.isNotNull(), F.array_repeat(null_record, n_elements))
+        .when(is_document_line(line), F.transform(line_documents(line), lambda d: F.from_json(d, schema)))
         .otherwise(F.array(null_record))
     )
 
 
-def is_corrupt_line(line: Column, schema: T.StructType = TRACK_SCHEMA) -> Column:
+def is_corrupt_line(line: Column) -> Column:
     """Not blank and neither one JSON object nor one JSON array."""
-    parsed = F.from_json(line, T.ArrayType(schema))
-    return (~is_blank_line(line)) & parsed.isNull() & F.json_array_length(line).isNull()
+    return ~is_blank_line(line) & ~is_document_line(line)
 
 
 def to_json_keep_nulls(c: Column) -> Column:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import io
 import json
 import pickle
+from decimal import Decimal
 from typing import Any, Iterator
 
 import pandas as pd
@@ -26,9 +27,6 @@ import trackweave
 # with the task by value instead of by import.
 cloudpickle.register_pickle_by_value(trackweave)
 
-# Re-serialised records use protocol 4, readable by every Python since 3.4.
-REPICKLE_PROTOCOL = 4
-
 
 class RefusingUnpickler(pickle.Unpickler):
     """An unpickler that rebuilds plain data only (dict, list, tuple, str,
@@ -41,8 +39,18 @@ class RefusingUnpickler(pickle.Unpickler):
         raise pickle.UnpicklingError("refused persistent id")
 
 
+def storable_text(text: str) -> str:
+    """``text`` as a column can hold it: surrogate pairs are joined, and a lone
+    surrogate, which has no UTF-8 form, becomes U+FFFD."""
+    try:
+        text.encode()
+    except UnicodeEncodeError:
+        return text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
+    return text
+
+
 def _reason(exc: BaseException) -> str:
-    text = str(exc)
+    text = storable_text(str(exc))
     return f"{type(exc).__name__}: {text}" if text else type(exc).__name__
 
 
@@ -65,12 +73,9 @@ def load_value(data: bytes | None) -> tuple[bool, Any, str | None]:
 
 def _identifier_text(value: Any) -> str | None:
     if isinstance(value, str):
-        return value
+        return storable_text(value)
     if isinstance(value, int) and not isinstance(value, bool):
-        try:
-            return str(value)
-        except ValueError:  # beyond the interpreter's digit limit
-            return None
+        return f"{Decimal(value):f}"  # str() refuses integers of several thousand digits
     return None
 
 
@@ -91,7 +96,7 @@ def identifier_fields(obj: Any) -> tuple[str | None, str | None]:
         return None, None
     uri = _identifier_text(obj.get("track_uri"))
     other = obj.get("other_field")
-    return uri, other if isinstance(other, str) else None
+    return uri, storable_text(other) if isinstance(other, str) else None
 
 
 def display_chars(obj: Any) -> int | None:
@@ -168,13 +173,8 @@ def archive_records(path: str, data: bytes, with_payload: bool) -> Iterator[tupl
             yield (path, index, start, True, _reason(exc), None, None, None, None, None)
             return
         uri, other = identifier_fields(obj)
-        payload = None
-        if with_payload:
-            try:
-                payload = pickle.dumps(obj, protocol=REPICKLE_PROTOCOL)
-            except RecursionError as exc:  # decodable, but too deep to write again
-                yield (path, index, start, True, _reason(exc), None, None, None, None, None)
-                return
+        # the record's own bytes are one complete pickle
+        payload = data[start:buf.tell()] if with_payload else None
         yield (path, index, start, False, None, type(obj).__name__, uri, other,
                display_chars(obj), payload)
         index += 1

@@ -9,21 +9,18 @@ from trackweave.functions.pickles import ARCHIVE_RECORD_TYPE, split_archives_bat
 
 
 def split_archives(archives: DataFrame, with_payload: bool = False,
-                   min_partitions: int | None = None) -> DataFrame:
+                   partitions: int | None = None) -> DataFrame:
     """One row per decoded record of every archive, plus one failed row per
     archive whose decoding stops early (see ``ARCHIVE_RECORD_TYPE``).
 
     An archive cannot be split - a record's end is known only by decoding
-    it - so archives are the unit of parallelism. When the listing arrives
-    in fewer partitions than ``min_partitions`` (default: the context's
-    parallelism) it is hash-partitioned by path first, which is
-    deterministic and so safe to recompute after a lost executor.
+    it - so archives are the unit of parallelism. They are decoded where the
+    scan reads them; ``partitions`` deals them out by path first, for listings
+    that arrive in fewer partitions than the cluster has cores.
     """
-    spark = archives.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
     df = archives.select("path", "content")
-    if df.rdd.getNumPartitions() < target:
-        df = df.repartition(target, "path")
+    if partitions:
+        df = df.repartition(partitions, "path")
     return df.mapInPandas(lambda it: split_archives_batches(it, with_payload),
                           ARCHIVE_RECORD_TYPE)
 

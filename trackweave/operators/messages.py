@@ -16,16 +16,17 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
 
 def decoded_messages(messages: DataFrame, keep: list[str] | None = None,
-                     dedupe: bool = True) -> DataFrame:
+                     dedupe: bool = True, fields: list[str] | None = None) -> DataFrame:
     """Decode every message value into
     ``failed, type_name, track_uri, other_field, reason`` next to the key
-    (and any ``keep`` columns).
+    (and any ``keep`` columns), or into the ``fields`` named of these.
 
     Decoding happens *before* deduplication: copies decode identically, and
     shuffling the narrow decoded rows is far cheaper than shuffling raw
     payloads of up to 100 KB.
     """
     cols = list(dict.fromkeys(MESSAGE_KEY + (keep or [])))
-    df = messages.select(*cols, decode_payload("value").alias("d")).select(*cols, "d.*")
+    df = messages.select(*cols, decode_payload("value").alias("d")).select(
+        *cols, *[f"d.{f}" for f in fields or ["*"]])
     # Copies decode identically, so distinct rows are distinct messages.
     return df.distinct() if dedupe else df

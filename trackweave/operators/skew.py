@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float, max_keys: int = 200,
+def hot_keys(df: DataFrame, key: str, min_share: float,
              max_items_tracked: int = 10_000) -> DataFrame:
     """Keys of ``df`` holding at least ``min_share`` of its rows, found with a
-    mergeable frequent-items sketch in one map-side-combined pass. At most
-    ``max_keys`` keys, a size bound fixed in advance, are returned."""
+    mergeable frequent-items sketch in one map-side-combined pass. No more than
+    ``1 / min_share`` keys can hold that share, which bounds the result."""
+    max_keys = math.ceil(1 / min_share)
     top = F.call_function("approx_top_k", F.col(key), F.lit(max_keys), F.lit(max_items_tracked))
     summary = df.agg(top.alias("top"), F.count(F.lit(1)).alias("total"))
     return (summary.select(F.explode("top").alias("t"), "total")

@@ -91,13 +91,13 @@ def invalid_message_uris(spark: SparkSession, root: str) -> DataFrame:
 def extracted_uris(messages: DataFrame) -> DataFrame:
     """``(topic, partition, offset, track_uri)`` of every distinct message
     that yields a URI, as decoded (not stripped or validated)."""
-    return uris(decoded_messages(messages))
+    return uris(decoded_messages(messages, fields=["track_uri"]))
 
 
 def valid_message_uris(messages: DataFrame) -> DataFrame:
     """``(topic, partition, offset, track_uri)`` with the stripped URI of
     every distinct message whose URI is valid."""
-    return valid_uris(decoded_messages(messages))
+    return valid_uris(decoded_messages(messages, fields=["track_uri"]))
 
 
 def backfill_uri_files(spark: SparkSession, root: str, output: str | None = None,

@@ -127,31 +127,15 @@ def start_quarantine(messages: DataFrame, output: str, checkpoint: str,
     return _start(rows, checkpoint, _each_nonempty_batch(body), available_now, processing_time)
 
 
-# Largest number of distinct URIs in one micro-batch that is broadcast to the
-# catalog scan (about 2 KB per flattened track, so at most ~40 MB).
-MAX_BROADCAST_KEYS = 20_000
-
-
-def enrich_batch(batch: DataFrame, tracks: DataFrame,
-                 max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+def enrich_batch(batch: DataFrame, tracks: DataFrame) -> DataFrame:
     """Flat catalog rows for one micro-batch of ``(key, track_uri)`` rows.
 
-    The batch's URIs are counted first: its row count (the batch is
-    persisted, so this is cheap) bounds its distinct URIs, and only a larger
-    batch counts distinct URIs, which needs a shuffle. Within ``max_broadcast_keys``
-    they are broadcast: the catalog is only scanned and filtered, never
-    shuffled, and the few matching tracks are broadcast back to the
-    messages. Beyond it both joins shuffle, and adaptive execution splits a
-    hot track's messages across tasks.
+    The batch's distinct URIs pick the tracks needed, which then meet the
+    messages. Adaptive execution broadcasts a side once it has measured it to
+    be small, and splits a hot track's messages across tasks otherwise.
     """
-    keys = batch.select(F.col("track_uri").alias("uri"))
-    small = batch.count() <= max_broadcast_keys
-    if not small:
-        keys = keys.distinct()
-        small = keys.count() <= max_broadcast_keys
-    needed = tracks.join(F.broadcast(keys) if small else keys, "uri", "left_semi")
-    flat = flatten_tracks(needed).withColumnRenamed("track_uri", "uri")
-    flat = F.broadcast(flat) if small else flat
+    keys = batch.select(F.col("track_uri").alias("uri")).distinct()
+    flat = flatten_tracks(tracks.join(keys, "uri", "left_semi")).withColumnRenamed("track_uri", "uri")
     joined = batch.join(flat, batch["track_uri"] == flat["uri"]).drop("uri")
     return joined.select(*MESSAGE_KEY, "track_name", "track_uri", *[
         c for c in flat.columns if c not in ("track_name", "uri")])
@@ -160,8 +144,7 @@ def enrich_batch(batch: DataFrame, tracks: DataFrame,
 def start_enrich(messages: DataFrame, catalog: DataFrame, output: str, checkpoint: str,
                  available_now: bool = False,
                  processing_time: str = PROCESSING_TIME,
-                 dedupe_within: str | None = None,
-                 max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> StreamingQuery:
+                 dedupe_within: str | None = None) -> StreamingQuery:
     """Enrich each valid message URI from the catalog into flat rows, one
     micro-batch at a time (see ``enrich_batch`` for how the join is sized)."""
     rows = with_valid_uri(decoded_stream(messages, dedupe_within)).select(
@@ -170,7 +153,7 @@ def start_enrich(messages: DataFrame, catalog: DataFrame, output: str, checkpoin
                             "available_markets")
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        enrich_batch(batch, tracks, max_broadcast_keys).write.mode("overwrite").parquet(
+        enrich_batch(batch, tracks).write.mode("overwrite").parquet(
             batch_dir(output, batch_id))
 
     return _start(rows, checkpoint, _each_nonempty_batch(body), available_now, processing_time)
