@@ -1,7 +1,9 @@
 """Plain-Python versions of what the text-corpus operators compute."""
 
+import math
 import re
 from collections import defaultdict
+from functools import lru_cache
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -76,3 +78,52 @@ def repeated_words(words):
     for i in range(len(words) - 2):
         places[tuple(words[i:i + 3])].append(i)
     return len({i + k for found in places.values() if len(found) > 1 for i in found for k in range(3)})
+
+
+def context_tree_scores(rows, held_out, depth):
+    """log10 of each text's probability, from trees of contexts walked node by node."""
+    spelled = [b"".join(w + b" " for w in (t or "").encode().lower().split()) + b"\n" for _, t in rows]
+
+    def choices(text):
+        for i, byte in enumerate(text):
+            context = (bytes(depth) + b" " + text[:i])[::-1][:depth]
+            for bit in range(8):
+                yield 1 << bit | byte >> (8 - bit), context, byte >> (7 - bit) & 1
+
+    seen = defaultdict(lambda: [0, 0])
+    longer = defaultdict(set)
+    for (key, _), text in zip(rows, spelled, strict=True):
+        for node, context, one in [] if held_out(key) else choices(text):
+            for d in range(depth + 1):
+                seen[node, context[:d]][one] += 1
+                if d < depth:
+                    longer[node, context[:d]].add(context[:d + 1])
+
+    def own(counts):
+        zeros, ones = counts
+        return (math.lgamma(zeros + .5) + math.lgamma(ones + .5) - math.lgamma(zeros + ones + 1)
+                - math.log(math.pi))
+
+    @lru_cache(maxsize=None)
+    def below(node, context):
+        return sum(weighted(node, c) for c in longer[node, context])
+
+    @lru_cache(maxsize=None)
+    def weighted(node, context):
+        estimate = own(seen[node, context])
+        if len(context) == depth:
+            return estimate
+        other = below(node, context)
+        top = max(estimate, other)
+        return top + math.log((math.exp(estimate - top) + math.exp(other - top)) / 2)
+
+    def chance(node, context, d=0):
+        zeros, ones = seen[node, context[:d]]
+        mine = (ones + .5) / (zeros + ones + 1)
+        if d == depth or not sum(seen[node, context[:d + 1]]):
+            return mine
+        share = 1 / (1 + math.exp(min(700, below(node, context[:d]) - own((zeros, ones)))))
+        return share * mine + (1 - share) * chance(node, context, d + 1)
+
+    return [sum(math.log10(p if one else 1 - p) for p, one in ((chance(n, c), one) for n, c, one in choices(text)))
+            for text in spelled]

@@ -51,8 +51,8 @@ def _word_hashes() -> _WordHashes:
     return _WordHashes()
 
 
-def shingles(text: bytes, n: int = 5) -> np.ndarray:
-    """Sorted hashes of the distinct ``n``-word sequences; of all words, if fewer.
+def word_sequences(text: bytes, n: int = 5) -> np.ndarray:
+    """Hashes of the ``n`` words from each word on; of all words, if fewer.
     Words are parted by blanks; A to Z count as a to z."""
     words = text.lower().split()
     if not words:
@@ -63,7 +63,12 @@ def shingles(text: bytes, n: int = 5) -> np.ndarray:
     for i in range(n):
         part = hashes[i:i + len(grams)] * _MIXERS[i % len(_MIXERS)]
         grams = (grams ^ part ^ (part >> np.uint64(31))) * _MIXERS[-1]
-    return np.unique(grams ^ (grams >> np.uint64(29)))
+    return grams ^ (grams >> np.uint64(29))
+
+
+def shingles(text: bytes, n: int = 5) -> np.ndarray:
+    """Sorted hashes of the distinct ``n``-word sequences."""
+    return np.unique(word_sequences(text, n))
 
 
 def needed_overlap(a, b, percent: int):
