@@ -81,12 +81,14 @@ def repeated_words(words):
 
 
 def context_tree_scores(rows, held_out, depth):
-    """log10 of each text's probability, from trees of contexts walked node by node."""
+    """log10 of each text's probability, from trees of contexts walked node by node.
+    Contexts reach back to the space before the byte's word."""
     spelled = [b"".join(w + b" " for w in (t or "").encode().lower().split()) + b"\n" for _, t in rows]
 
     def choices(text):
         for i, byte in enumerate(text):
-            context = (bytes(depth) + b" " + text[:i])[::-1][:depth]
+            start = text.rfind(b" ", 0, i) + 1
+            context = (bytes(depth) + b" " + text[start:i])[::-1][:depth]
             for bit in range(8):
                 yield 1 << bit | byte >> (8 - bit), context, byte >> (7 - bit) & 1
 
