@@ -27,7 +27,7 @@ def land(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder on the session's shared storage and read
     it back: later steps start from files that no lost executor takes along."""
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
