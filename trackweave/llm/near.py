@@ -34,8 +34,10 @@ _CELL = np.uint64(64 - SKETCH_CELLS.bit_length() + 1)  # shifts a hash to its ce
 CACHED_WORDS = 500_000
 _MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                     0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3], np.uint64)
-#: One n-gram of a prefix: low bits of its hash, and its set.
-_ENTRY = np.dtype([("gram", "<u4"), ("set", "<i8")])
+#: Places in a set are kept as such parts of its size, rounded down.
+PLACES = 1020
+#: One n-gram of a prefix: low bits of its hash, its set, and its place there, rarest first.
+_ENTRY = np.dtype([("gram", "<u4"), ("set", "<i8"), ("place", "u1")])
 
 
 class _WordHashes(dict):
@@ -145,6 +147,7 @@ def prefix_index(docs: DataFrame, classes: np.ndarray, *, n: int, percent: int,
                     entry = np.zeros(len(prefix), _ENTRY)
                     entry["gram"] = prefix & np.uint64(0xFFFFFFFF)
                     entry["set"] = sets[-1]
+                    entry["place"] = np.minimum(np.arange(len(prefix)) * PLACES // len(found), 255)
                     grams.append(prefix)
                     entries.append(entry)
             packed: list[list] = [[] for _ in texts]
@@ -165,8 +168,8 @@ def prefix_index(docs: DataFrame, classes: np.ndarray, *, n: int, percent: int,
 
 
 def shared_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``gram`` and ``set`` where several sets have the n-gram in their prefix, and
-    the first of these sets as ``pivot``."""
+    """``gram``, ``set`` and ``place`` where several sets have the n-gram in their
+    prefix, and the first of these sets as ``pivot``."""
     data = [np.frombuffer(row, _ENTRY) for batch in batches for row in batch.column(0).to_pylist()]
     if not data:
         return
@@ -181,8 +184,9 @@ def shared_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for i in range(0, len(own), 100_000):
         yield pa.RecordBatch.from_arrays(
             [pa.array(own["gram"][i:i + 100_000].astype(np.int64)),
-             pa.array(own["set"][i:i + 100_000].copy()), pa.array(pivot[i:i + 100_000])],
-            ["gram", "set", "pivot"])
+             pa.array(own["set"][i:i + 100_000].copy()),
+             pa.array(own["place"][i:i + 100_000].astype(np.int16)), pa.array(pivot[i:i + 100_000])],
+            ["gram", "set", "place", "pivot"])
 
 
 def possible(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
@@ -248,7 +252,7 @@ def near_duplicates(docs: DataFrame, *, n: int = 5, percent: int = 75, text_col:
     members = index.select("id", "size", "set")
     shared = land(index.filter(F.size("packed") > 0).select(F.explode("packed").alias("p"))
                   .select("p.part", "p.entries").repartitionById(parts, "part").select("entries")
-                  .mapInArrow(shared_prefixes, "gram bigint, set bigint, pivot bigint"), "near-shared")
+                  .mapInArrow(shared_prefixes, "gram bigint, set bigint, place smallint, pivot bigint"), "near-shared")
     met = land(shared.filter("set != pivot").groupBy(F.col("pivot").alias("a"), F.col("set").alias("b"))
                .agg(F.count(F.lit(1)).alias("common")), "near-met")
     sets = members.groupBy("set").agg(F.max("size").alias("size"), F.min("id").alias("least"))
@@ -281,12 +285,17 @@ def near_duplicates(docs: DataFrame, *, n: int = 5, percent: int = 75, text_col:
     grams = shared.join(open_, ["pivot", "set"]).select("gram", "pivot").distinct()
     open_ = land(shared.join(grams, ["gram", "pivot"]).join(
         classes_.withColumnRenamed("node", "set"), "set", "left")
-        .select("gram", "pivot", "set", F.coalesce("component", "set").alias("component")), "near-open")
-    left, right = (open_.select("gram", "pivot", F.col("set").alias(c), F.col("component").alias(f"_{c}"))
+        .join(sizes.select("set", "size"), "set")
+        .select("gram", "pivot", "set", F.coalesce("component", "set").alias("component"), "size",
+                (F.col("size") * (PLACES - F.col("place"))).alias("reach")), "near-open")
+    left, right = (open_.select("gram", "pivot", F.col("set").alias(c), F.col("component").alias(f"_{c}"),
+                                F.col("size").alias(f"size_{c}"), F.col("reach").alias(f"reach_{c}"))
                    for c in ("a", "b"))
-    rest = (left.join(right, ["gram", "pivot"]).filter("a < b and _a != _b")
-            .groupBy("a", "b").agg(F.count(F.lit(1)).alias("common"))
-            .join(met, ["a", "b"], "left_anti"))
+    # From their first common n-gram on, both sets must hold as many as a link needs.
+    reaches = (F.least("reach_a", "reach_b") * (100 + percent)
+               >= (F.col("size_a") + F.col("size_b")) * (PLACES * percent))
+    rest = (left.join(right, ["gram", "pivot"]).filter(F.expr("a < b and _a != _b") & reaches)
+            .select("a", "b", unknown).distinct().join(met, ["a", "b"], "left_anti"))
     joined = connected_components(links.unionByName(linked(rest)))
 
     classed = (sets.join(joined, F.col("set") == F.col("node"), "left")
