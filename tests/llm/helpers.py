@@ -63,11 +63,14 @@ def without_lines(rows, window):
         lines = (text or "").split("\n")
         some = [i for i, line in enumerate(lines) if line.strip()]
         gone = set()
-        for k in range(len(some) - window + 1):
-            run = tuple(lines[i].strip() for i in some[k:k + window])
-            if run in seen:
-                gone.update(some[k:k + window])
-            seen.add(run)
+        for n in range(1, window + 1):
+            for k in range(len(some) - n + 1):
+                run = tuple(lines[i].strip() for i in some[k:k + n])
+                if n < window and len(" ".join(run).split()) <= 50:
+                    continue
+                if run in seen:
+                    gone.update(some[k:k + n])
+                seen.add(run)
         rest = None if text is None else "\n".join(x for i, x in enumerate(lines) if i not in gone)
         out.append((key, rest, len(gone)))
     return out

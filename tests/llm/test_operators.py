@@ -63,6 +63,15 @@ def test_repeated_passages(spark, keep_first):
     assert passages.drop_repeated_passages(table(spark, [])).collect() == []
 
 
+def test_repeated_lines_of_many_words(spark):
+    line = lambda word, n: " ".join([word] * n)
+    rows = [(1, line("a", 51)), (2, line("a", 51)), (3, line("b", 50)), (4, line("b", 50)),
+            (5, f"x\n{line('c', 20)}\n\n{line('d', 31)}"), (6, f"{line('c', 20)}\n{line('d', 31)}\ny"), (7, None)]
+    got = lines.drop_repeated_lines(table(spark, rows)).select("doc_id", "text", "n_removed").collect()
+    assert {x.doc_id: x.n_removed for x in got} == {1: 0, 2: 1, 3: 0, 4: 0, 5: 0, 6: 2, 7: 0}
+    assert sorted(map(tuple, got)) == helpers.without_lines(rows, 3)
+
+
 def test_repeated_lines(spark):
     r = random.Random(5)
     some = [f"line {i}" for i in range(8)] + ["", "  "]

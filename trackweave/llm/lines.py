@@ -2,9 +2,10 @@
 
 The smallest line hash of every ``window`` neighbouring lines is a fingerprint:
 whatever run of that many lines two places share, both select the same one.
-Fingerprints found once are done with. Around the others the runs are compared
-whole, extended line by line to both sides as far as the windows go on, and
-every occurrence but the first is deleted. Hashes of lines are combined before
+Fingerprints found once are done with. Around the others every window is compared
+whole, and all its occurrences but the first are deleted. A longer run that two places
+share consists of such windows, so it goes from its first line to its last. Shorter
+runs are compared too where they hold many words. Hashes of lines are combined before
 each shuffle, so a line that stands in a third of all documents costs no more
 than one row per task; no pairs of documents are formed.
 """
@@ -16,14 +17,17 @@ from pyspark.sql import functions as F
 
 from trackweave.llm.texts import BLANKS, read_documents
 
-#: Shortest run of lines that is removed.
+#: Shortest run of lines that is removed whatever its lines hold.
 WINDOW = 3
+#: Shorter runs are removed if they hold more words than this.
+MANY_WORDS = 50
 
 
 def _line_hashes(lines: Column) -> Column:
-    """Place and hash of each line that isn't blank."""
+    """Place, hash and number of words of each line that isn't blank."""
     numbered = F.transform(lines, lambda line, i: F.struct(
         i.alias("at"), F.xxhash64(F.btrim(line, F.lit(BLANKS))).alias("hash"),
+        F.size(F.split(F.btrim(line, F.lit(BLANKS)), r"[\x20\x09-\x0D]+")).alias("words"),
         (F.btrim(line, F.lit(BLANKS)) == "").alias("blank")))
     return F.filter(numbered, lambda x: ~x["blank"])
 
@@ -35,13 +39,22 @@ def repeated_lines(docs: DataFrame, window: int = WINDOW, text_col: str = "text"
     lines = docs.select(F.col(id_col), F.xxhash64(text_col).alias("text_hash"),
                         _line_hashes(F.split(text_col, "\n")).alias("lines"))
 
-    def at_window(_: Column, i: Column) -> Column:
-        span = F.slice("lines", i + 1, window)
-        return F.struct(F.array_min(span["hash"]).alias("fingerprint"),
-                        F.xxhash64(span["hash"]).alias("run"), span["at"].alias("places"))
+    def runs_of(n: int) -> Column:
+        def at(i: Column) -> Column:
+            span = F.slice("lines", i + 1, n)
+            run = F.xxhash64(span["hash"])
+            return F.struct((F.array_min(span["hash"]) if n == window else run).alias("fingerprint"),
+                            run.alias("run"), span["at"].alias("places"))
 
-    starts = F.when(F.size("lines") >= window, F.sequence(F.lit(0), F.size("lines") - window))
-    windows = lines.select(*where, F.explode(F.transform(starts, at_window)).alias("w")).select(*where, "w.*")
+        def many_words(i: Column) -> Column:
+            return sum((F.get(F.col("lines"), i + k)["words"] for k in range(n)), F.lit(0)) > MANY_WORDS
+
+        starts = (F.when(F.size("lines") >= n, F.sequence(F.lit(0), F.size("lines") - n))
+                  .otherwise(F.array().cast("array<int>")))
+        return F.transform(starts if n == window else F.filter(starts, many_words), at)
+
+    runs = F.concat(*(runs_of(n) for n in range(1, window + 1)))
+    windows = lines.select(*where, F.explode(runs).alias("w")).select(*where, "w.*")
     shared = windows.groupBy("fingerprint").count().filter("count > 1").select("fingerprint")
     around = windows.join(shared, "fingerprint", "left_semi")
     place = F.struct(*where, F.element_at("places", 1).alias("at"))
@@ -54,7 +67,8 @@ def repeated_lines(docs: DataFrame, window: int = WINDOW, text_col: str = "text"
 
 def drop_repeated_lines(docs: DataFrame, window: int = WINDOW, text_col: str = "text",
                         id_col: str = "doc_id") -> DataFrame:
-    """``docs`` without runs of ``window`` or more lines that occurred earlier.
+    """``docs`` without runs of ``window`` or more lines that occurred earlier, nor
+    shorter ones of more than ``MANY_WORDS`` words.
 
     Earlier means in a document with a smaller id (null first), or further up
     in the same one. Blank lines are skipped in comparing and stay; blanks at
