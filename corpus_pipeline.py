@@ -23,6 +23,8 @@ from trackweave.llm.toxicity import fit_toxicity, held_out, score_toxicity
 from trackweave.sources.tables import read_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+#: Bytes of the shortest repeated passage that is taken out; 50 words seldom have fewer.
+PASSAGE_BYTES = 250
 
 
 def _with_text(docs: DataFrame, text) -> DataFrame:
@@ -53,7 +55,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_copied_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without long passages that an earlier place holds; emptied texts go."""
     others = tuple(c for c in COLUMNS if c != "text")
-    rest = drop_repeated_passages(docs.select(*COLUMNS), carry=others)
+    rest = drop_repeated_passages(docs.select(*COLUMNS), PASSAGE_BYTES, carry=others)
     # a cut inside a character leaves a part of it behind
     text = F.regexp_replace(F.decode(F.col("kept"), "UTF-8"), "�", "")
     return _with_text(rest.filter("n_removed = 0 or n_removed < n_bytes"), text)

@@ -9,6 +9,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.llm import helpers
 from trackweave.llm import bpe, exact, lines, near, packing, passages, quality, toxicity
 
@@ -63,6 +64,17 @@ def test_repeated_passages(spark, keep_first):
     assert passages.drop_repeated_passages(table(spark, [])).collect() == []
 
 
+def test_pipeline_takes_out_passages_of_fifty_words(spark):
+    words = lambda name, n: " ".join(f"{name}{i:03}" for i in range(n))
+    passage = words("p", 52)  # 259 bytes
+    rows = [(1, f"{words('a', 60)} one {passage} end"), (2, f"{words('b', 60)} two {passage} stop"), (3, words("c", 90))]
+    docs = spark.createDataFrame([(*x, "en", "s", len(x[1])) for x in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    rest = {x.doc_id: x.text for x in corpus_pipeline.drop_copied_passages(spark, docs, "").collect()}
+    assert rest[1] == rows[0][1] and rest[3] == rows[2][1]
+    assert rest[2] == words("b", 60) + " twostop"
+
+
 def test_repeated_lines_of_many_words(spark):
     line = lambda word, n: " ".join([word] * n)
     rows = [(1, line("a", 51)), (2, line("a", 51)), (3, line("b", 50)), (4, line("b", 50)),
