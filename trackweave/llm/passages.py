@@ -207,14 +207,16 @@ def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
 
 def drop_repeated_passages(docs: DataFrame, length: int = 400, *, keep_first: bool = True,
                            text_col: str = "text", id_col: str = "doc_id",
-                           carry: tuple[str, ...] | None = None) -> DataFrame:
+                           carry: tuple[str, ...] | None = None,
+                           whole_characters: bool = False) -> DataFrame:
     """Take out every byte covered by a string of ``length`` bytes that occurs elsewhere.
 
     With ``keep_first`` its first occurrence stays (smallest id, null first;
     then the place in the text), else all go. Occurrences may overlap and lie
     in one document; what is repeated is judged on the texts as given. Returns
     the ``carry`` columns (the id), ``n_bytes``, ``n_removed``, ``n_spans`` (runs of
-    removed bytes) and ``kept``, the bytes left. Null texts count as empty. Rows
+    removed bytes) and ``kept``, the bytes left. With ``whole_characters`` a character
+    that is repeated only in part stays, so ``kept`` is text again. Null texts count as empty. Rows
     alike in id and text are copies of each other, unless ``keep_first``: then
     they are one document and fare alike.
     """
@@ -226,6 +228,8 @@ def drop_repeated_passages(docs: DataFrame, length: int = 400, *, keep_first: bo
         & (F.col("_text_hash") == F.col("doc.text_hash")), "left")
     data = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
     cut = joined.select(*carry, data.alias("_bytes"), merge_ranges(F.col("_ranges")).alias("_spans"))
+    if whole_characters:
+        cut = cut.withColumn("_spans", within_characters(F.col("_spans"), F.col("_bytes")))
     size = F.length("_bytes")
     # what is kept lies between the end of one span and the start of the next
     bounds = F.concat(F.array(F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"))), "_spans",
@@ -255,6 +259,22 @@ def merge_ranges(ranges: Column) -> Column:
     return F.coalesce(F.aggregate(ranges, empty, add), empty)
 
 
+def within_characters(spans: Column, data: Column) -> Column:
+    """Spans of UTF-8 bytes without the characters that they hold only in part."""
+    def matched(start: Column, after: Column, pattern: str) -> Column:
+        digits = F.regexp_extract(F.hex(F.substring(data, start + 1, after - start)), pattern, 0)
+        return (F.length(digits) / 2).cast("int")
+
+    def shorten(span: Column) -> Column:
+        start, end = span["start"], span["end"]
+        rest = matched(start, start + 3, "^(?:[89AB].)+")  # the end of a character that began earlier
+        open_ = F.when(matched(end, end + 1, "^[89AB].") == 0, 0).otherwise(
+            matched(F.greatest(end - 3, F.lit(0)), end, "[C-F].(?:[89AB].)*$"))
+        return F.struct((start + rest).alias("start"), (end - open_).alias("end"))
+
+    return F.filter(F.transform(spans, shorten), lambda s: s["start"] < s["end"])
+
+
 def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the strings of 400 bytes that occur elsewhere."""
     return drop_repeated_passages(read_documents(spark, root), keep_first=False).select(
