@@ -53,11 +53,15 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_copied_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without long passages that an earlier place holds; emptied texts go."""
+    """Texts without long passages that an earlier place holds; emptied texts go.
+
+    Null and empty texts stay as they are. Rows alike in id and text fare alike.
+    """
     others = tuple(c for c in COLUMNS if c != "text")
-    rest = drop_repeated_passages(docs.select(*COLUMNS), PASSAGE_BYTES, carry=others)
-    # a cut inside a character leaves a part of it behind
-    text = F.regexp_replace(F.decode(F.col("kept"), "UTF-8"), "�", "")
+    whole = F.col("text").isNull().alias("_no_text")
+    rest = drop_repeated_passages(docs.select(*COLUMNS, whole), PASSAGE_BYTES, carry=(*others, "_no_text"),
+                                  whole_characters=True)
+    text = F.when(~F.col("_no_text"), F.col("kept").cast("string"))
     return _with_text(rest.filter("n_removed = 0 or n_removed < n_bytes"), text)
 
 
