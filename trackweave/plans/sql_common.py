@@ -43,6 +43,11 @@ def rstrip_sql(expr: str) -> str:
     return f"regexp_replace({expr}, '{WS_CLASS}+$', '')"
 
 
+def json_text_sql(doc: str, path: str = "$") -> str:
+    """The text at a path of a JSON value; null where something else stands."""
+    return f"CASE WHEN json_type({doc}, '{path}') = 'VARCHAR' THEN json_extract_string({doc}, '{path}') END"
+
+
 # Kinds of enriched JSON lines: blank, object, array or corrupt.
 JSON_KIND_SQL = """CASE WHEN regexp_full_match(line, '[ \\t\\r\\n]*') THEN 'blank'
        WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN 'object'
@@ -54,9 +59,9 @@ JSON_KIND_SQL = """CASE WHEN regexp_full_match(line, '[ \\t\\r\\n]*') THEN 'blan
 EXPORTED_CTE = f"""
 kinds AS (SELECT shard, line, {JSON_KIND_SQL} AS kind FROM track_json),
 exported AS (
-  SELECT shard, json_extract_string(line, '$.uri') AS uri FROM kinds WHERE kind = 'object'
+  SELECT shard, {json_text_sql('line', '$.uri')} AS uri FROM kinds WHERE kind = 'object'
   UNION ALL
-  SELECT shard, json_extract_string(e, '$.uri') AS uri
+  SELECT shard, {json_text_sql('e', '$.uri')} AS uri
   FROM kinds, unnest(CAST(json_extract(line, '$[*]') AS JSON[])) AS u(e) WHERE kind = 'array'
 )"""
 
@@ -74,14 +79,14 @@ recs AS (
 ),
 fields AS (
   SELECT shard, path, line_no,
-    json_extract_string(doc, '$.uri') AS uri,
-    json_extract_string(doc, '$.name') AS name,
+    {json_text_sql('doc', '$.uri')} AS uri,
+    {json_text_sql('doc', '$.name')} AS name,
     CASE WHEN json_type(doc, '$.popularity') IN ('BIGINT', 'UBIGINT')
          THEN TRY_CAST(json_extract_string(doc, '$.popularity') AS INTEGER) END AS popularity,
     CASE WHEN json_type(doc, '$.duration_ms') IN ('BIGINT', 'UBIGINT')
          THEN TRY_CAST(json_extract_string(doc, '$.duration_ms') AS INTEGER) END AS duration_ms,
     CASE WHEN json_type(doc, '$.album') = 'OBJECT'
-         THEN json_extract_string(doc, '$.album.uri') END AS album_uri
+         THEN {json_text_sql('doc', '$.album.uri')} END AS album_uri
   FROM recs
 )"""
 
@@ -109,23 +114,23 @@ flat_docs AS (
 ),
 flat AS (
   SELECT
-    json_extract_string(doc, '$.name') AS track_name,
-    json_extract_string(doc, '$.uri') AS track_uri,
+    {json_text_sql('doc', '$.name')} AS track_name,
+    {json_text_sql('doc', '$.uri')} AS track_uri,
     CASE WHEN json_type(doc, '$.popularity') IN ('BIGINT', 'UBIGINT')
          THEN TRY_CAST(json_extract_string(doc, '$.popularity') AS INTEGER) END AS popularity,
     CASE WHEN json_type(doc, '$.duration_ms') IN ('BIGINT', 'UBIGINT')
          THEN TRY_CAST(json_extract_string(doc, '$.duration_ms') AS INTEGER) END AS duration_ms,
     CASE WHEN json_type(doc, '$.album') = 'OBJECT'
-         THEN json_extract_string(doc, '$.album.uri') END AS album_uri,
+         THEN {json_text_sql('doc', '$.album.uri')} END AS album_uri,
     CASE WHEN json_type(doc, '$.album') = 'OBJECT'
          THEN {_joined_list("json_extract(doc, '$.album.artists')",
-                            "json_extract_string(x, '$.uri')")}
+                            json_text_sql('x', '$.uri'))}
          ELSE '' END AS album_artist_uris,
-    {_joined_list("json_extract(doc, '$.artists')", "json_extract_string(x, '$.name')")}
+    {_joined_list("json_extract(doc, '$.artists')", json_text_sql('x', '$.name'))}
       AS artist_names,
-    {_joined_list("json_extract(doc, '$.artists')", "json_extract_string(x, '$.uri')")}
+    {_joined_list("json_extract(doc, '$.artists')", json_text_sql('x', '$.uri'))}
       AS artist_uris,
-    {_joined_list("json_extract(doc, '$.available_markets')", "json_extract_string(x, '$')")}
+    {_joined_list("json_extract(doc, '$.available_markets')", json_text_sql('x', '$'))}
       AS available_markets
   FROM flat_docs
 )"""

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from trackweave.schemas import TRACK_SCHEMA
+from trackweave.functions.json import is_corrupt_line
+from trackweave.operators.documents import track_records
 
 
 def read_track_files(spark: SparkSession, paths: str | list[str],
@@ -14,13 +14,12 @@ def read_track_files(spark: SparkSession, paths: str | list[str],
     """Read JSON Lines files with the declared seven-field track schema
     (never inferred), one document per line, permissive about bad lines: an
     unreadable line becomes an all-null row. With ``corrupt_column`` the raw
-    text of any line that did not parse cleanly is kept in that column."""
-    schema = TRACK_SCHEMA
-    reader = spark.read.option("mode", "PERMISSIVE")
-    if corrupt_column:
-        schema = T.StructType(TRACK_SCHEMA.fields + [T.StructField(corrupt_column, T.StringType())])
-        reader = reader.option("columnNameOfCorruptRecord", corrupt_column)
-    return reader.schema(schema).json(paths)
+    text of unreadable lines is kept in that column."""
+    lines = spark.read.text(paths).withColumnRenamed("value", "line")
+    if not corrupt_column:
+        return track_records(lines)
+    bad = F.when(is_corrupt_line(F.col("line")), F.col("line"))
+    return track_records(lines.withColumn(corrupt_column, bad), keep=[corrupt_column])
 
 
 def read_track_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
