@@ -152,3 +152,18 @@ def test_track_files_keep_corrupt_lines(spark, workdir):
     _write(Path(workdir) / "t.json", '{"uri": "a"}\n{broken\n')
     rows = read_track_files(spark, f"{workdir}/t.json", corrupt_column="_bad").collect()
     assert {(r.uri, r._bad) for r in rows} == {("a", None), (None, "{broken")}
+
+
+def test_list_files_keep_their_names(spark, workdir):
+    names = ["part 1%.txt", "part+é%20.txt"]
+    for name in names:
+        _write(Path(workdir) / "b1" / "track_uris" / name, "a\n")
+    assert {r.path for r in read_list_files(spark, [f"{workdir}/b1"]).collect()} == {f"track_uris/{n}" for n in names}
+
+
+def test_lossless_csv_keeps_every_string(spark, workdir):
+    texts = [None, "", "\0", "\0\0", " ", 'a"b', "x\ny", "\\", "null"]
+    rows = [(t, "u", 1, None, t, "", "", "", "") for t in texts]
+    write_csv(spark.createDataFrame(rows, FLAT_SCHEMA), f"{workdir}/csv", lossless=True)
+    back = read_flat_csv(spark, f"{workdir}/csv", lossless=True).collect()
+    assert sorted(map(tuple, back), key=repr) == sorted(rows, key=repr)

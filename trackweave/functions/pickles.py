@@ -71,6 +71,10 @@ def load_value(data: bytes | None) -> tuple[bool, Any, str | None]:
     return True, obj, None
 
 
+def _integer(digits: str) -> int:
+    return int(digits) if len(digits) < 4000 else int(Decimal(digits))  # int() refuses several thousand
+
+
 def _identifier_text(value: Any) -> str | None:
     if isinstance(value, str):
         return storable_text(value)
@@ -89,7 +93,7 @@ def identifier_fields(obj: Any) -> tuple[str | None, str | None]:
     """
     if isinstance(obj, str):
         try:
-            obj = json.loads(obj)
+            obj = json.loads(obj, parse_int=_integer)
         except (ValueError, RecursionError):
             return None, None
     if not isinstance(obj, dict):
@@ -99,12 +103,44 @@ def identifier_fields(obj: Any) -> tuple[str | None, str | None]:
     return uri, storable_text(other) if isinstance(other, str) else None
 
 
-def display_chars(obj: Any) -> int | None:
+def display_chars(obj: Any) -> int:
     """Length in code points of the record's Python display text."""
     try:
         return len(str(obj))
-    except Exception:  # pathological nesting
-        return None
+    except (RecursionError, ValueError):  # nested too deep, or an integer of too many digits
+        return _nested_chars(obj)
+
+
+# Characters around the items of each kind of container, when it has some and when it is empty.
+_AROUND = {list: (2, 2), tuple: (2, 2), dict: (2, 2), set: (2, 5), frozenset: (13, 11)}
+
+
+def _nested_chars(root: Any) -> int:
+    """``len(str(root))`` without recursion: items are measured before what holds them."""
+    known: dict[int, int] = {}
+    inside: set[int] = set()
+    todo = [root]
+    while todo:
+        obj = todo[-1]
+        kind = type(obj)
+        if kind not in _AROUND:
+            known[id(obj)] = (len(f"{Decimal(obj):f}") if kind is int else len(repr(obj)))
+            todo.pop()
+            continue
+        items = [x for pair in obj.items() for x in pair] if kind is dict else list(obj)
+        if id(obj) not in inside:
+            inside.add(id(obj))
+            ahead = [x for x in items if id(x) not in known and id(x) not in inside]
+            if ahead:
+                todo.extend(ahead)
+                continue
+        if id(obj) not in known:
+            # What is still open here contains itself, and shows as an ellipsis in its brackets.
+            sizes = sum(known.get(id(x), 5) for x in items)
+            known[id(obj)] = (_AROUND[kind][not items] + sizes + 2 * max(0, len(items) - 1)
+                              + (kind is tuple and len(items) == 1))
+        todo.pop()
+    return known[id(root)]
 
 
 DECODED_TYPE = T.StructType(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trackweave.functions.json import is_corrupt_line
 from trackweave.operators.documents import track_records
+from trackweave.sources.uri_files import plain_name
 
 
 def read_track_files(spark: SparkSession, paths: str | list[str],
@@ -26,4 +27,4 @@ def read_track_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read JSON Lines files as raw ``(path, line)`` rows, for jobs that need
     to see each line (corrupt-line quarantine, per-file counts)."""
     return spark.read.text(paths).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
+        plain_name(F.col("_metadata.file_path")).alias("path"), F.col("value").alias("line"))
