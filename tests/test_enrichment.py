@@ -57,18 +57,15 @@ def test_enrich_shards_and_global(spark, request, folder, workdir):
     assert len(glob) == len({u for _, u in exp})
 
 
-def test_enrich_shards_replaces_shard_output(spark, sf001, workdir):
+def test_enrich_shards_reports_what_it_wrote(spark, sf001, workdir):
     from trackweave.sources.tables import read_table
     lines = read_table(spark, sf001, "uri_lines")
     cat = read_table(spark, sf001, "track_catalog")
-    first = enrichment.run_enrich_shards(spark, lines, workdir, catalog=cat)
-    n = first.documents.count()
-    with pytest.raises(Exception):
-        enrichment.run_enrich_shards(spark, lines, workdir, catalog=cat)
-    again = enrichment.run_enrich_shards(spark, lines, workdir, catalog=cat, replace=True)
-    assert again.documents.count() == n
-    assert again.written.agg({"documents": "sum"}).collect()[0][0] == n
-    assert again.rejected.count() == lists.rejected_uri_lines(spark, sf001).count()
+    run = enrichment.run_enrich_shards(spark, lines, workdir + "/out", catalog=cat)
+    assert run.written == Counter(r.shard for r in run.documents.collect())
+    with pytest.raises(Exception, match="already exists"):
+        enrichment.run_enrich_shards(spark, lines, workdir + "/out", catalog=cat)
+    assert run.rejected.count() == lists.rejected_uri_lines(spark, sf001).count()
 
 
 @pytest.mark.parametrize("job", [lists.lookup_batches, enrichment.enrich_batched_status])
