@@ -9,7 +9,8 @@ from decimal import Decimal
 
 import duckdb
 
-PROJECT_TABLES = ["objects", "messages", "uri_lines", "track_catalog", "track_json"]
+PROJECT_TABLES = ["objects", "messages", "uri_lines", "track_catalog", "track_json", "lookup_log",
+                  "write_log"]
 
 
 def _norm(v):

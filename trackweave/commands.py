@@ -7,6 +7,9 @@
 service and writes the documents as JSON Lines per bucket. The service is a
 function without arguments that returns one that takes keys and gives their documents;
 a log of its earlier answers (Parquet) can stand in for it.
+
+``export-files`` appends to CSV the tracks of all JSON Lines files below a folder that no
+earlier run exported to that output.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from importlib import import_module
 
 from trackweave.operators.enrich import logged_answers
 from trackweave.plans.enrichment import enrich_list_files
+from trackweave.plans.file_export import export_new_files
 from trackweave.session import build_session
 
 
@@ -33,6 +37,11 @@ def enrich_lists(spark, args) -> None:
     print(f"{run.rejected.count()} lines rejected, see {run.output}/rejected")
 
 
+def export_files(spark, args) -> None:
+    run = export_new_files(spark, args.folder, args.output, args.names)
+    print(f"{run.total} records of new files exported to {args.output}/csv")
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="trackweave.commands", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -46,6 +55,12 @@ def main(argv: list[str] | None = None) -> None:
     source.add_argument("--answers", help="Parquet log of the service's answers, used in its place")
     command.set_defaults(run=enrich_lists)
 
+    command = commands.add_parser("export-files", help="new JSON Lines files to CSV")
+    command.add_argument("folder")
+    command.add_argument("--output", required=True)
+    command.add_argument("--names", default="*.json", help="pattern of the file names")
+    command.set_defaults(run=export_files)
+
     args = parser.parse_args(argv)
     args.run(build_session(app_name="trackweave"), args)
 

@@ -100,20 +100,22 @@ def _joined_list(array_expr: str, element_expr: str) -> str:
             f"lambda x: {element_expr}), lambda v: v IS NOT NULL), ', '), '')")
 
 
-# Nine flat columns of every record the enriched lines yield, as the export
-# writes them: CTE ``flat`` (a corrupt line gives one all-null record).
-FLAT_RECORDS_CTE = f"""
-flat_kinds AS (SELECT line, {JSON_KIND_SQL} AS kind FROM track_json),
+def flat_records_cte(keep: str = "") -> str:
+    """Nine flat columns of every record the enriched lines yield, as the export
+    writes them: CTE ``flat`` (a corrupt line gives one all-null record). ``keep`` names
+    columns to carry in front, each followed by a comma."""
+    return f"""
+flat_kinds AS (SELECT {keep} line, {JSON_KIND_SQL} AS kind FROM track_json),
 flat_docs AS (
-  SELECT CAST(line AS JSON) AS doc FROM flat_kinds WHERE kind = 'object'
+  SELECT {keep} CAST(line AS JSON) AS doc FROM flat_kinds WHERE kind = 'object'
   UNION ALL
-  SELECT e AS doc FROM flat_kinds, unnest(CAST(json_extract(line, '$[*]') AS JSON[])) AS u(e)
+  SELECT {keep} e AS doc FROM flat_kinds, unnest(CAST(json_extract(line, '$[*]') AS JSON[])) AS u(e)
   WHERE kind = 'array'
   UNION ALL
-  SELECT CAST(NULL AS JSON) AS doc FROM flat_kinds WHERE kind = 'corrupt'
+  SELECT {keep} CAST(NULL AS JSON) AS doc FROM flat_kinds WHERE kind = 'corrupt'
 ),
 flat AS (
-  SELECT
+  SELECT {keep}
     {json_text_sql('doc', '$.name')} AS track_name,
     {json_text_sql('doc', '$.uri')} AS track_uri,
     CASE WHEN json_type(doc, '$.popularity') IN ('BIGINT', 'UBIGINT')
@@ -134,3 +136,6 @@ flat AS (
       AS available_markets
   FROM flat_docs
 )"""
+
+
+FLAT_RECORDS_CTE = flat_records_cte()
