@@ -9,7 +9,8 @@ function without arguments that returns one that takes keys and gives their docu
 a log of its earlier answers (Parquet) can stand in for it.
 
 ``export-files`` appends to CSV the tracks of all JSON Lines files below a folder that no
-earlier run exported to that output.
+earlier run exported to that output. ``merge-tracks`` brings a table with the current
+version of every track up to date with such files.
 """
 
 from __future__ import annotations
@@ -18,9 +19,11 @@ import argparse
 from importlib import import_module
 
 from trackweave.operators.enrich import logged_answers
+from trackweave.plans.current import merge_tracks
 from trackweave.plans.enrichment import enrich_list_files
 from trackweave.plans.file_export import export_new_files
 from trackweave.session import build_session
+from trackweave.sources.track_json import read_track_lines
 
 
 def named_function(name: str):
@@ -42,6 +45,11 @@ def export_files(spark, args) -> None:
     print(f"{run.total} records of new files exported to {args.output}/csv")
 
 
+def merge_files(spark, args) -> None:
+    changed = merge_tracks(spark, read_track_lines(spark, args.folder), args.output)
+    print(f"{args.output}: {'new files merged' if changed else 'no new files'}")
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="trackweave.commands", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -61,6 +69,11 @@ def main(argv: list[str] | None = None) -> None:
     command.add_argument("--names", default="*.json", help="pattern of the file names")
     command.set_defaults(run=export_files)
 
+    command = commands.add_parser("merge-tracks", help="new JSON Lines files into the track table")
+    command.add_argument("folder")
+    command.add_argument("--output", required=True)
+    command.set_defaults(run=merge_files)
+
     args = parser.parse_args(argv)
     args.run(build_session(app_name="trackweave"), args)
 

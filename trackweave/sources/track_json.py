@@ -24,7 +24,11 @@ def read_track_files(spark: SparkSession, paths: str | list[str],
 
 
 def read_track_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read JSON Lines files as raw ``(path, line)`` rows, for jobs that need
-    to see each line (corrupt-line quarantine, per-file counts)."""
-    return spark.read.text(paths).select(
-        plain_name(F.col("_metadata.file_path")).alias("path"), F.col("value").alias("line"))
+    """Read JSON Lines files as raw ``(path, line_no, line)`` rows, for jobs that need
+    to see each line. Large files are read in parts, so ``line_no`` is no plain number
+    but orders the lines of a file."""
+    return spark.read.option("recursiveFileLookup", "true").text(paths).select(
+        plain_name(F.col("_metadata.file_path")).alias("path"),
+        F.struct(F.col("_metadata.file_block_start").alias("part"),
+                 F.monotonically_increasing_id().alias("row")).alias("line_no"),
+        F.col("value").alias("line"))

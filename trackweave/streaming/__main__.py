@@ -6,7 +6,7 @@
         --catalog /data/landing/track_catalog.parquet --output /data/enriched \\
         --checkpoint /data/checkpoints/enrich --once
 
-Consumers: extract_uris, valid_uris, quarantine, enrich, new_uris. Without
+Consumers: extract_uris, valid_uris, quarantine, enrich, new_uris, hourly_quality. Without
 ``--once`` the trigger fires every 300 seconds; with it, everything
 available is processed and the query stops (a backfill).
 """
@@ -23,6 +23,7 @@ CONSUMERS = {
     "extract_uris": jobs.start_extract_uris,
     "valid_uris": jobs.start_valid_uris,
     "quarantine": jobs.start_quarantine,
+    "hourly_quality": jobs.start_hourly_quality,
     "new_uris": jobs.start_new_uris,
 }
 

@@ -182,3 +182,36 @@ def read_new_uris(updates: DataFrame) -> DataFrame:
     times only fall, so the latest value is the max / min over updates."""
     return updates.groupBy("track_uri").agg(F.min("first_seen").alias("first_seen"),
                                             F.max("messages").alias("messages"))
+
+
+def start_hourly_quality(messages: DataFrame, output: str, checkpoint: str,
+                         available_now: bool = False,
+                         processing_time: str = PROCESSING_TIME,
+                         dedupe_within: str | None = None) -> StreamingQuery:
+    """Count per topic and hour how messages arrive: undecodable, without a URI, with an
+    invalid one or with a valid one. A message counts in the hour of its own
+    timestamp, however late it comes: hours stay open in the state. Each
+    micro-batch writes the hours it changed; ``read_hourly_quality`` gives the
+    current table."""
+    second = F.unix_seconds("timestamp")
+    valid = F.coalesce(is_valid_when_stripped("track_uri"), F.lit(False))
+    no_uri = F.col("track_uri").isNull()
+    counts = decoded_stream(messages, dedupe_within).groupBy(
+        "topic", F.timestamp_seconds(second - F.pmod(second, F.lit(3600))).alias("hour")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if("failed").alias("undecodable"),
+        F.count_if(~F.col("failed") & no_uri).alias("without_uri"),
+        F.count_if(~F.col("failed") & ~no_uri & ~valid).alias("invalid"),
+        F.count_if(~F.col("failed") & valid).alias("valid"))
+
+    def body(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(batch_dir(output, batch_id))
+
+    return _start(counts, checkpoint, _each_nonempty_batch(body), available_now, processing_time,
+                  output_mode="update")
+
+
+def read_hourly_quality(updates: DataFrame) -> DataFrame:
+    """Current counts from the update log: they only grow, so the greatest are the latest."""
+    counts = [c for c in updates.columns if c not in ("topic", "hour", "batch")]
+    return updates.groupBy("topic", "hour").agg(*[F.max(c).alias(c) for c in counts])

@@ -99,3 +99,13 @@ def stream_new_uris(spark: SparkSession, root: str) -> DataFrame:
                              "track_uri string, first_seen timestamp, messages bigint")
     return jobs.read_new_uris(updates).select(
         "track_uri", "first_seen", F.col("messages").cast("bigint"))
+
+
+def stream_hourly_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Topic -> per hour, how many messages are undecodable, without a URI, invalid or valid."""
+    run = new_run_dir(spark, "stream-hourly-quality")
+    _run(jobs.start_hourly_quality(_stream(spark, root), f"{run}/out", f"{run}/checkpoint",
+                                   available_now=True))
+    return jobs.read_hourly_quality(_empty_or_read(
+        spark, f"{run}/out", "topic string, hour timestamp, messages bigint, undecodable bigint, "
+        "without_uri bigint, invalid bigint, valid bigint"))
