@@ -95,7 +95,8 @@ def test_kafka_messages_and_size_cap(spark):
     assert msgs.columns == ["key", "value"]
     assert msgs.filter(F.col("key").isNull()).count() == 1
     assert kafka.RECORD_PRESET["kafka.acks"] == "all"
-    assert kafka.RECORD_PRESET["kafka.max.request.size"] == str(kafka.MAX_RECORD_BYTES)
+    # a value of exactly the greatest size fits, with what surrounds it
+    assert int(kafka.RECORD_PRESET["kafka.max.request.size"]) >= kafka.MAX_RECORD_BYTES + 1024
     assert kafka.OBJECT_PRESET["kafka.compression.type"] == "gzip"
     assert kafka.OBJECT_PRESET["kafka.acks"] == "1"
 

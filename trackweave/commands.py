@@ -11,6 +11,10 @@ a log of its earlier answers (Parquet) can stand in for it.
 ``export-files`` appends to CSV the tracks of all JSON Lines files below a folder that no
 earlier run exported to that output. ``merge-tracks`` brings a table with the current
 version of every track up to date with such files.
+
+``extract-archives`` publishes the records of new pickle archives to a topic, consumes it and
+adds the URIs to the list files of the input buckets. Without ``--kafka`` a folder stands in
+for the topic.
 """
 
 from __future__ import annotations
@@ -21,9 +25,12 @@ from importlib import import_module
 from trackweave.operators.enrich import logged_answers
 from trackweave.plans.current import merge_tracks
 from trackweave.plans.enrichment import enrich_list_files
+from trackweave.plans.extraction import publish_new_archives, spread_uris
 from trackweave.plans.file_export import export_new_files
 from trackweave.session import build_session
+from trackweave.sources.objects import scan_objects
 from trackweave.sources.track_json import read_track_lines
+from trackweave.streaming.source import kafka_stream, landed_stream
 
 
 def named_function(name: str):
@@ -50,6 +57,16 @@ def merge_files(spark, args) -> None:
     print(f"{args.output}: {'new files merged' if changed else 'no new files'}")
 
 
+def extract_archives(spark, args) -> None:
+    run = publish_new_archives(spark, scan_objects(spark, args.folder, "*.pkl"), args.output, args.topic, args.kafka)
+    print(f"{run.archives} new archives, {run.failed.count()} of them end early")
+    for record in run.rejected.toLocalIterator():
+        print(f"too large to publish: record {record.record_index} of {record.path}, {record.bytes} bytes")
+    messages = (kafka_stream(spark, args.kafka, args.topic) if args.kafka
+                else landed_stream(spark, f"{args.output}/topic/messages"))
+    print("list files in", *spread_uris(messages, args.output))
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="trackweave.commands", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -74,6 +91,13 @@ def main(argv: list[str] | None = None) -> None:
     command.add_argument("--output", required=True)
     command.set_defaults(run=merge_files)
 
+    command = commands.add_parser("extract-archives", help="new archives to URI lists in buckets")
+    command.add_argument("folder")
+    command.add_argument("--output", required=True)
+    command.add_argument("--kafka", help="bootstrap servers")
+    command.add_argument("--topic", default="track-ids")
+    command.set_defaults(run=extract_archives)
+
     args = parser.parse_args(argv)
     args.run(build_session(app_name="trackweave"), args)
 

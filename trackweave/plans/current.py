@@ -8,14 +8,13 @@ order and the table is always what one run over all of them would give.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackweave.functions.json import is_document_line, line_documents, parse_documents
 from trackweave.operators.flatten import flat_track_columns
 from trackweave.plans.sql_common import flat_records_cte
-from trackweave.runs import new_run
+from trackweave.runs import new_run, note_inputs, taken_inputs
 from trackweave.schemas import FLAT_COLUMNS
 from trackweave.session import new_run_dir
 from trackweave.sources.tables import read_table
@@ -38,21 +37,11 @@ def _latest(versions: DataFrame) -> DataFrame:
         "last.place", "last.track", "records")
 
 
-def merged_files(spark: SparkSession, output: str) -> DataFrame:
-    """``(run, path)`` of the files that finished runs merged."""
-    try:
-        return spark.read.schema("run string, path string").parquet(f"{output}/files")
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], "run string, path string")
-
-
 def merge_tracks(spark: SparkSession, lines: DataFrame, output: str) -> bool:
     """Merge the lines of files that ``output`` doesn't hold yet; False if there are none.
 
     A run counts once its files are listed, so one that breaks off changes nothing."""
-    new = lines.join(merged_files(spark, output), "path", "left_anti")
+    new = lines.join(taken_inputs(spark, output), "path", "left_anti")
     paths = new.select("path").distinct()
     if paths.isEmpty():
         return False
@@ -60,15 +49,14 @@ def merge_tracks(spark: SparkSession, lines: DataFrame, output: str) -> bool:
     paths.write.parquet(f"{run}/files")  # listed before the lines are read: both see the same files
     paths = spark.read.parquet(f"{run}/files")
     last_records(lines.join(paths, "path", "left_semi")).write.parquet(f"{run}/tracks")
-    (paths.select(F.lit(run.rsplit("/", 1)[1]).alias("run"), "path").coalesce(1)
-     .write.mode("append").parquet(f"{output}/files"))
+    note_inputs(paths, output, run)
     return True
 
 
 def read_tracks(spark: SparkSession, output: str) -> DataFrame:
     """The track table: nine flat columns of each track's last record, the ``path`` of its
     file, and how many ``records`` the files hold of it."""
-    runs = [r.run for r in merged_files(spark, output).select("run").distinct().collect()]
+    runs = [r.run for r in taken_inputs(spark, output).select("run").distinct().collect()]
     if not runs:
         return spark.createDataFrame([], ", ".join(
             f"{c} {'int' if c in ('popularity', 'duration_ms') else 'string'}" for c in FLAT_COLUMNS)

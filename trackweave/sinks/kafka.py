@@ -9,25 +9,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Producer settings for whole raw objects: throughput first.
+MAX_RECORD_BYTES = 2 * 1024 * 1024
+# What a request holds besides its one value: headers, batch and record framing.
+REQUEST_ROOM = 4096
+
+# Producer settings for whole raw objects: throughput first, and no object of up
+# to 1 GiB refused (brokers and consumers must allow such messages too).
 OBJECT_PRESET = {
+    "kafka.max.request.size": str(1 << 30),
+    "kafka.buffer.memory": str(1 << 30),
     "kafka.compression.type": "gzip",
     "kafka.acks": "1",
     "kafka.linger.ms": "5",
     "kafka.batch.size": "163840",
 }
 
-# Producer settings for archive records: durability first, 2 MiB requests.
+# Producer settings for archive records: durability first, values of up to 2 MiB.
 RECORD_PRESET = {
     "kafka.acks": "all",
     "kafka.batch.size": "16384",
     "kafka.linger.ms": "5",
     "kafka.buffer.memory": "5242880",
-    "kafka.max.request.size": "2097152",
+    "kafka.max.request.size": str(MAX_RECORD_BYTES + REQUEST_ROOM),
 }
 
-MAX_RECORD_BYTES = 2 * 1024 * 1024
-
 
 def unkeyed_messages(df: DataFrame, value: str) -> DataFrame:
     """The ``(key, value)`` frame the Kafka sink expects; keys are null."""
