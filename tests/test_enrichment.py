@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests import brute
-from trackweave.operators.enrich import RetryPolicy, ServiceError, batch_and_enrich
+from trackweave.operators.enrich import RetryPolicy, ServiceError, batch_and_enrich, fetch_batch
 from trackweave.plans import catalog, enrichment, lists
 
 
@@ -202,3 +202,31 @@ def test_enrich_pending(spark, request, folder, workdir):
     assert len(got) == len({(r.shard, r.track_uri) for r in got})
     for r in got:
         assert json.loads(r.document) == cat[r.track_uri]
+
+
+def test_waits_follow_the_answers():
+    # A made-up service that refuses in turn with and without a wanted wait, then answers.
+    refusals = [ServiceError(429, retry_after=7), ServiceError(429), ServiceError(403)]
+
+    def fetch(keys):
+        if refusals:
+            raise refusals.pop(0)
+        return [None] * len(keys)
+
+    waits = []
+    assert fetch_batch(fetch, ["a", "b"], RetryPolicy(sleep=waits.append)) == ([None, None], 4, True)
+    assert waits == [7, 1, 30]
+
+
+@pytest.mark.parametrize("tasks", [1, 8])
+def test_all_tasks_share_one_rate(tasks):
+    times = []
+    for _ in range(tasks):  # each with a made-up clock that only sleeping moves
+        now = [100.0]
+        policy = RetryPolicy(requests_per_second=4, clock=lambda now=now: now[0],
+                             sleep=lambda s, now=now: now.__setitem__(0, now[0] + s)).share(tasks)
+        for _ in range(80 // tasks):
+            fetch_batch(lambda keys, now=now: times.append(now[0]) or keys, ["a"], policy)
+    times.sort()
+    assert len(times) == 80 and times[-1] - times[0] >= (80 - tasks) / 4
+    assert RetryPolicy(pause_every=10_000).share(tasks).pause_every * tasks == 10_000

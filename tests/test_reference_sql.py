@@ -4,7 +4,7 @@ tables (as multisets), on regular and on deliberately odd data."""
 import pytest
 
 from tests.helpers import assert_same, duck_rows, spark_rows
-from trackweave.plans import catalog, enrichment, export, lists, topic
+from trackweave.plans import catalog, enrichment, export, lists, markets, topic
 
 CASES = [
     ("valid_uri_lines", lists.valid_uri_lines, lists.VALID_URI_LINES_SQL),
@@ -34,6 +34,8 @@ CASES = [
     ("lookup_every_line", enrichment.lookup_every_line, enrichment.LOOKUP_EVERY_LINE_SQL),
     ("pending_lookup_keys", enrichment.pending_lookup_keys, enrichment.PENDING_LOOKUP_KEYS_SQL),
     ("unexported_uris", enrichment.unexported_uris, enrichment.UNEXPORTED_URIS_SQL),
+    ("export_run_counts", export.export_run_counts, export.EXPORT_RUN_COUNTS_SQL),
+    ("market_gaps", markets.market_gaps, markets.MARKET_GAPS_SQL),
     ("partition_offsets", topic.partition_offsets, topic.PARTITION_OFFSETS_SQL),
     ("relanded_messages", topic.relanded_messages, topic.RELANDED_MESSAGES_SQL),
 ]

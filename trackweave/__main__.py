@@ -12,11 +12,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from trackweave.plans import archives, catalog, coverage, current, enrichment, export, extraction, lists, topic
+from trackweave.plans import archives, catalog, coverage, current, enrichment, export, extraction, lists, markets, topic
 from trackweave.session import build_session
 from trackweave.streaming import queries as streams
 
-MODULES = [lists, enrichment, catalog, export, topic, archives, coverage, current, extraction, streams]
+MODULES = [lists, enrichment, catalog, export, topic, archives, coverage, current, extraction, markets, streams]
 
 
 def jobs() -> dict:
