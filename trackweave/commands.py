@@ -53,7 +53,7 @@ def export_files(spark, args) -> None:
 
 
 def merge_files(spark, args) -> None:
-    changed = merge_tracks(spark, read_track_lines(spark, args.folder), args.output)
+    changed = merge_tracks(spark, read_track_lines(spark, args.folder, args.names), args.output)
     print(f"{args.output}: {'new files merged' if changed else 'no new files'}")
 
 
@@ -89,6 +89,7 @@ def main(argv: list[str] | None = None) -> None:
     command = commands.add_parser("merge-tracks", help="new JSON Lines files into the track table")
     command.add_argument("folder")
     command.add_argument("--output", required=True)
+    command.add_argument("--names", default="*.json", help="pattern of the file names")
     command.set_defaults(run=merge_files)
 
     command = commands.add_parser("extract-archives", help="new archives to URI lists in buckets")

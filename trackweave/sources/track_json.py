@@ -23,11 +23,12 @@ def read_track_files(spark: SparkSession, paths: str | list[str],
     return track_records(lines.withColumn(corrupt_column, bad), keep=[corrupt_column])
 
 
-def read_track_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_track_lines(spark: SparkSession, paths: str | list[str], name_glob: str = "*") -> DataFrame:
     """Read JSON Lines files as raw ``(path, line_no, line)`` rows, for jobs that need
     to see each line. Large files are read in parts, so ``line_no`` is no plain number
     but orders the lines of a file."""
-    return spark.read.option("recursiveFileLookup", "true").text(paths).select(
+    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", name_glob)
+    return reader.text(paths).select(
         plain_name(F.col("_metadata.file_path")).alias("path"),
         F.struct(F.col("_metadata.file_block_start").alias("part"),
                  F.monotonically_increasing_id().alias("row")).alias("line_no"),
