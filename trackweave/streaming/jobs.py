@@ -1,8 +1,8 @@
 """Streaming jobs over the track-id topic.
 
 Each job decodes message values safely, drops landed copies by
-``(topic, partition, offset)`` (exactly: the seen keys are kept in the
-checkpointed state store) and hands every micro-batch to a sink that writes
+``(topic, partition, offset)`` (exactly: the offsets seen are kept as
+ranges in the checkpointed state store) and hands every micro-batch to a sink that writes
 one folder per batch id (``batch=<id>``). A replayed batch - same id, same
 offsets after a restart - rewrites only the folder the job itself created
 for that id. With the checkpoint this makes every job resumable without
@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trackweave.functions.text import is_valid_when_stripped, strip_ws
 from trackweave.operators.flatten import flatten_tracks
 from trackweave.operators.messages import MESSAGE_KEY, decoded_messages
+from trackweave.streaming.offsets import first_of_each_message
 
 PROCESSING_TIME = "300 seconds"
 
@@ -28,8 +29,8 @@ def decoded_stream(messages: DataFrame, dedupe_within: str | None = None) -> Dat
     """Decode, then deduplicate by message key; keeps the timestamp and
     whether the value was null.
 
-    By default every seen key stays in the state store, which is exact
-    however late a copy lands. ``dedupe_within`` (e.g. ``"3 days"``) bounds
+    By default the ranges of offsets seen stay in the state store, which is
+    exact however late a copy lands. ``dedupe_within`` (e.g. ``"3 days"``) bounds
     the state instead: copies are recognised only within that event-time
     delay, and messages older than the watermark are dropped - choose it
     only when such lateness is impossible.
@@ -39,7 +40,7 @@ def decoded_stream(messages: DataFrame, dedupe_within: str | None = None) -> Dat
     if dedupe_within:
         return dec.withWatermark("timestamp", dedupe_within) \
             .dropDuplicatesWithinWatermark(MESSAGE_KEY)
-    return dec.dropDuplicates(MESSAGE_KEY)
+    return first_of_each_message(dec)
 
 
 def with_valid_uri(decoded: DataFrame) -> DataFrame:

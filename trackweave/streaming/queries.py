@@ -16,6 +16,8 @@ from trackweave.streaming import jobs
 from trackweave.streaming.source import landed_stream
 
 MESSAGES_FILE = "messages.parquet"
+#: Bytes of landed files that one micro-batch takes, so that a long backlog is worked off in parts.
+BATCH_BYTES = 64 << 30
 
 
 def _stream(spark: SparkSession, root: str) -> DataFrame:
@@ -23,8 +25,8 @@ def _stream(spark: SparkSession, root: str) -> DataFrame:
     (streamed from its folder with a name filter) or a folder of part files."""
     path = table_path(root, "messages")
     if any(f"/{MESSAGES_FILE}/" in f for f in spark.read.parquet(path).inputFiles()):
-        return landed_stream(spark, path)
-    return landed_stream(spark, root, MESSAGES_FILE)
+        return landed_stream(spark, path, max_bytes_per_trigger=BATCH_BYTES)
+    return landed_stream(spark, root, MESSAGES_FILE, max_bytes_per_trigger=BATCH_BYTES)
 
 
 def _run(query) -> None:

@@ -22,13 +22,16 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
 
 
 def landed_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None,
+                  max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Replay landed Parquet copies of the topic as a stream with the same
     columns as the Kafka source. New files in ``folder`` are picked up as
-    they land."""
+    they land; a backlog is cut into micro-batches of so many files or bytes."""
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(folder)
