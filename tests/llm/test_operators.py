@@ -93,6 +93,22 @@ def test_repeated_lines(spark):
     assert lines.drop_repeated_lines(table(spark, [])).collect() == []
 
 
+def test_texts_without_repeats_share_no_selected_line(spark):
+    rows = [(i, "\n".join(f"line {i} {k}" for k in range(i))) for i in range(40)]
+    selected = lines.selected_lines(lines._hashed_lines(table(spark, rows), "text", "doc_id"), 3)
+    assert selected.groupBy("fingerprint").count().filter("count > 1").isEmpty()
+    covered = selected.groupBy("doc_id").agg(F.sum(F.size("runs"))).collect()
+    assert sorted(map(tuple, covered)) == [(i, i - 2) for i in range(3, 40)]  # every run of three, once
+
+
+def test_repeated_lines_of_long_texts_and_repeated_rows(spark):
+    long = "\n".join(f"row {k % 2000}" for k in range(30_000))
+    rows = [(1, long), (2, "a\nb\nc"), (2, "a\nb\nc"), (3, "x\na\n\nb\nc"), (None, "b\nc\nrow 7")]
+    got = lines.drop_repeated_lines(table(spark, rows)).select("doc_id", "text", "n_removed").collect()
+    assert {(x.doc_id, x.n_removed) for x in got} == {(1, 28_000), (2, 0), (3, 3), (None, 0)}
+    assert len(got) == 5 and {x.text for x in got if x.doc_id == 3} == {"x\n"}
+
+
 def test_exact_copies(spark):
     rows = [(5, "a b"), (3, "ab"), (9, "a  b"), (1, None), (2, " "), (4, "c"), (4, "c"), (None, "c ")]
     got = {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact.find_copies(table(spark, rows)).collect()}

@@ -1,13 +1,13 @@
 """Removal of runs of lines that occurred earlier, by winnowing.
 
-The smallest line hash of every ``window`` neighbouring lines is a fingerprint:
-whatever run of that many lines two places share, both select the same one.
-Fingerprints found once are done with. Around the others every window is compared
-whole, and all its occurrences but the first are deleted. A longer run that two places
-share consists of such windows, so it goes from its first line to its last. Shorter
-runs are compared too where they hold many words. Hashes of lines are combined before
-each shuffle, so a line that stands in a third of all documents costs no more
-than one row per task; no pairs of documents are formed.
+Of every ``window`` neighbouring lines the one with the smallest hash is
+selected. Two places that share a run of that many lines select the same line of
+it, so only selected lines that stand in more than one place need a closer look.
+From each of these the match is extended up and down, as far as the line was the
+smallest: those runs are compared whole, and all occurrences but the first are
+deleted. A longer run holds more selected lines, so it goes from its first
+line to its last. Shorter runs are compared too where they hold many words.
+No pairs of documents are formed: an occurrence meets only the first one.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackweave.llm.texts import BLANKS, read_documents
+from trackweave.llm.texts import BLANKS, land, read_documents
 
 #: Shortest run of lines that is removed whatever its lines hold.
 WINDOW = 3
@@ -23,46 +23,80 @@ WINDOW = 3
 MANY_WORDS = 50
 
 
-def _line_hashes(lines: Column) -> Column:
-    """Place, hash and number of words of each line that isn't blank."""
-    numbered = F.transform(lines, lambda line, i: F.struct(
-        i.alias("at"), F.xxhash64(F.btrim(line, F.lit(BLANKS))).alias("hash"),
-        F.size(F.split(F.btrim(line, F.lit(BLANKS)), r"[\x20\x09-\x0D]+")).alias("words"),
-        (F.btrim(line, F.lit(BLANKS)) == "").alias("blank")))
-    return F.filter(numbered, lambda x: ~x["blank"])
+def _hashed_lines(docs: DataFrame, text_col: str, id_col: str) -> DataFrame:
+    """Id, ``text_hash``, and the ``hashes`` and numbers of ``words`` of the lines that aren't blank."""
+    trimmed = F.transform(F.split(text_col, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)))
+    lines = docs.select(F.col(id_col), F.xxhash64(text_col).alias("text_hash"),
+                        F.array_remove(trimmed, "").alias("lines"))
+
+    def words(line: Column) -> Column:
+        return F.size(F.array_remove(F.split(F.translate(line, BLANKS, " " * len(BLANKS)), " "), ""))
+
+    return lines.select(id_col, "text_hash", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"),
+                        F.transform("lines", words).alias("words"))
+
+
+def _run(start: Column, n: int) -> Column:
+    return F.xxhash64(F.slice("hashes", start + 1, n))
+
+
+def _starts(n: int) -> Column:
+    """Where the runs of ``n`` lines begin."""
+    return (F.when(F.size("hashes") >= n, F.sequence(F.lit(0), F.size("hashes") - n))
+            .otherwise(F.array().cast("array<int>")))
+
+
+def selected_lines(lines: DataFrame, window: int) -> DataFrame:
+    """Each selected line once: its hash as ``fingerprint``, the ``start`` of the first
+    run that selected it, their ``size`` and the hashes of these successive ``runs``.
+
+    Runs of fewer lines but many words stand for themselves."""
+    def smallest(start: Column) -> Column:
+        span = F.slice("hashes", start + 1, window)
+        return (start + F.array_position(span, F.array_min(span)) - 1).cast("int")
+
+    def selects_another(start: Column) -> Column:
+        return (start == 0) | (F.get("selected", start) != F.get("selected", start - 1))
+
+    def around(start: Column) -> Column:
+        line = F.get("selected", start)
+        # The runs that select one line follow each other, and the last one begins with it at most.
+        alike = F.filter(F.slice("selected", start + 1, window), lambda other: other == line)
+        return F.struct(F.get("hashes", line).alias("fingerprint"), start.alias("start"),
+                        F.lit(window).alias("size"),
+                        F.transform(alike, lambda _, i: _run(start + i, window)).alias("runs"))
+
+    def wordy(n: int) -> Column:
+        def many_words(start: Column) -> Column:
+            return sum((F.get("words", start + k) for k in range(n)), F.lit(0)) > MANY_WORDS
+
+        return F.transform(F.filter(_starts(n), many_words), lambda start: F.struct(
+            _run(start, n).alias("fingerprint"), start.alias("start"), F.lit(n).alias("size"),
+            F.array(_run(start, n)).alias("runs")))
+
+    found = F.concat(F.transform(F.filter(_starts(window), selects_another), around),
+                     *(wordy(n) for n in range(1, window)))
+    others = [c for c in lines.columns if c not in ("hashes", "words")]
+    return (lines.withColumn("selected", F.transform(_starts(window), smallest))
+            .select(*others, F.explode(found).alias("line")).select(*others, "line.*"))
 
 
 def repeated_lines(docs: DataFrame, window: int = WINDOW, text_col: str = "text",
                    id_col: str = "doc_id") -> DataFrame:
-    """Lines to delete: id, ``text_hash`` and ``removed``, their sorted places."""
+    """Lines to delete: id, ``text_hash`` and ``removed``, their numbers among the
+    lines that aren't blank, from 0."""
     where = [F.col(id_col), F.col("text_hash")]
-    lines = docs.select(F.col(id_col), F.xxhash64(text_col).alias("text_hash"),
-                        _line_hashes(F.split(text_col, "\n")).alias("lines"))
-
-    def runs_of(n: int) -> Column:
-        def at(i: Column) -> Column:
-            span = F.slice("lines", i + 1, n)
-            run = F.xxhash64(span["hash"])
-            return F.struct((F.array_min(span["hash"]) if n == window else run).alias("fingerprint"),
-                            run.alias("run"), span["at"].alias("places"))
-
-        def many_words(i: Column) -> Column:
-            return sum((F.get(F.col("lines"), i + k)["words"] for k in range(n)), F.lit(0)) > MANY_WORDS
-
-        starts = (F.when(F.size("lines") >= n, F.sequence(F.lit(0), F.size("lines") - n))
-                  .otherwise(F.array().cast("array<int>")))
-        return F.transform(starts if n == window else F.filter(starts, many_words), at)
-
-    runs = F.concat(*(runs_of(n) for n in range(1, window + 1)))
-    windows = lines.select(*where, F.explode(runs).alias("w")).select(*where, "w.*")
-    shared = windows.groupBy("fingerprint").count().filter("count > 1").select("fingerprint")
-    around = windows.join(shared, "fingerprint", "left_semi")
-    place = F.struct(*where, F.element_at("places", 1).alias("at"))
-    first = (around.groupBy("run").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+    selected = selected_lines(land(_hashed_lines(docs, text_col, id_col), "line-hashes"), window)
+    shared = selected.groupBy("fingerprint").count().filter("count > 1").select("fingerprint")
+    runs = (selected.join(shared, "fingerprint", "left_semi")
+            .select(*where, "start", "size", F.posexplode("runs").alias("later", "run"))
+            .select(*where, (F.col("start") + F.col("later")).alias("start"), "size", "run"))
+    place = F.struct(*where, "start")
+    first = (runs.groupBy("run").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
              .filter("n > 1").drop("n"))
-    later = around.join(first, "run").filter(~place.eqNullSafe(F.col("first")))
-    return (later.select(*where, F.explode("places").alias("at"))
-            .groupBy(*where).agg(F.sort_array(F.collect_set("at")).alias("removed")))
+    later = runs.join(first, "run").filter(~place.eqNullSafe(F.col("first")))
+    return (later.select(*where, F.explode(F.sequence("start", F.col("start") + F.col("size") - 1)).alias("at"))
+            .groupBy(*where).agg(F.collect_set("at").alias("removed")))
 
 
 def drop_repeated_lines(docs: DataFrame, window: int = WINDOW, text_col: str = "text",
@@ -82,11 +116,15 @@ def drop_repeated_lines(docs: DataFrame, window: int = WINDOW, text_col: str = "
     joined = docs.withColumn("_text_hash", F.xxhash64(text_col)).join(
         found, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left")
     lines = F.split(text_col, "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_removed")
+    places = F.sequence(F.lit(0), F.size("_lines") - 1)
+    filled = F.filter(places, lambda i: F.btrim(F.get("_lines", i), F.lit(BLANKS)) != "")
+    kept = F.array_except(places, F.transform("_removed", lambda i: F.get("_filled", i)))
     cut = (F.when(F.col("_removed").isNull(), F.col(text_col))
            .when(F.size(kept) == 0, "")
            .otherwise(F.array_join(F.transform(kept, lambda i: F.get(F.col("_lines"), i)), "\n")))
-    return joined.withColumn("_lines", lines).select(
+    joined = joined.withColumn("_lines", lines).withColumn(
+        "_filled", F.when(F.col("_removed").isNotNull(), filled))
+    return joined.select(
         *[cut.alias(c) if c == text_col else F.col(c) for c in names],
         F.coalesce(F.size("_lines"), F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.size("_removed"), F.lit(0)).cast("long").alias("n_removed"))
