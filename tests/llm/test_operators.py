@@ -43,6 +43,15 @@ def test_near_duplicates(spark):
     assert got == helpers.near_classes(rows)
 
 
+def test_sets_differ_in_no_fewer_sequences_than_cells():
+    r = np.random.default_rng(4)
+    for size in (0, 1, 40, 3000):
+        one = np.unique(r.integers(0, 1 << 63, size, np.uint64))
+        other = np.unique(np.concatenate([one[size // 5:], r.integers(0, 1 << 63, size // 4, np.uint64)]))
+        bits = near.parities(one) ^ near.parities(other)
+        assert np.unpackbits(bits.view(np.uint8)).sum() <= len(np.setxor1d(one, other))
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near.near_duplicates(table(spark, [])).collect() == []
 

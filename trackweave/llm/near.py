@@ -2,10 +2,11 @@
 
 Two sets can only be alike enough if the rarest few n-grams of both (their
 prefixes) have one in common, so documents meet on those alone. Their lengths
-rule out many pairs, and what the prefixes share together with all that stands
-behind them rules out more (positional filter), as does the way the n-grams
-spread over ranges of the hash (suffix filter), before a pair is verified on
-the whole texts, once.
+rule out many pairs, and what stands behind the first common n-gram rules out
+more (positional filter), as does the way all n-grams spread over cells of the
+hash (suffix filter): it is kept as one bit per cell, odd or even, and two sets
+differ in at least as many n-grams as bits. What is left is verified on the
+whole texts, once.
 
 Documents with equal sets are taken as one. Each is first compared with the one
 it meets most often as the first of a group; only those that no chain of links
@@ -22,7 +23,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackweave.llm.components import connected_components
@@ -39,6 +40,9 @@ PLACES = 1020
 #: One n-gram of a prefix: low bits of its hash, its set, and its place there, rarest first.
 _ENTRY = np.dtype([("gram", "<u4"), ("set", "<i8"), ("place", "u1")])
 
+#: Words of 64 cells each that tell whether a set has an odd number of n-grams in a cell.
+PARITY_WORDS = 8
+
 
 class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
@@ -129,18 +133,26 @@ def _prefix(grams: np.ndarray, classes: np.ndarray, percent: int) -> np.ndarray:
     return grams[np.argsort(kind, kind="stable")[:count]] if kind.any() else grams[:count]
 
 
+def parities(grams: np.ndarray) -> np.ndarray:
+    """One bit per cell of the hash: whether an odd number of the n-grams fall there."""
+    cells = np.bincount((grams % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS)
+    return np.packbits((cells & 1).astype(np.uint8)).view(np.int64)
+
+
 def prefix_index(docs: DataFrame, classes: np.ndarray, *, n: int, percent: int, parts: int,
                  text_col: str, id_col: str) -> DataFrame:
-    """A row per document (``id``, ``size``, ``set``), and packed prefixes by range of the hash."""
+    """A row per document (``id``, ``size``, ``set``, ``odd``), and packed prefixes by range of the hash."""
     sent = docs.sparkSession.sparkContext.broadcast(classes)
     kind = pa.struct([("part", pa.int32()), ("entries", pa.binary())])
+    names = [f"w{i}" for i in range(PARITY_WORDS)]
 
     def start():
         def run(texts: list[bytes]) -> list[pa.Array]:
-            sizes, sets, grams, entries = [], [], [], []
+            sizes, sets, odd, grams, entries = [], [], [], [], []
             for text in texts:
                 found = shingles(text, n)
                 sizes.append(len(found))
+                odd.append(parities(found))
                 sets.append(int(np.uint64(xxhash.xxh3_64_intdigest(found.tobytes())).view(np.int64)))
                 if len(found):
                     prefix = _prefix(found, sent.value, percent)
@@ -159,11 +171,15 @@ def prefix_index(docs: DataFrame, classes: np.ndarray, *, n: int, percent: int,
                 every = every[order]
                 packed[0] = [{"part": i, "entries": every[edges[i]:edges[i + 1]].tobytes()}
                              for i in np.flatnonzero(np.diff(edges)).tolist()]
-            return [pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), pa.array(packed, pa.list_(kind))]
+            bits = np.array(odd, np.int64).reshape(-1, PARITY_WORDS)
+            return [pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()),
+                    pa.StructArray.from_arrays([pa.array(bits[:, i].copy()) for i in range(PARITY_WORDS)], names),
+                    pa.array(packed, pa.list_(kind))]
         return run
 
     return map_texts(docs.select(F.col(id_col).alias("id"), text_col), start,
-                     "size bigint, set bigint, packed array<struct<part: int, entries: binary>>",
+                     f"size bigint, set bigint, odd struct<{', '.join(f'{x}: bigint' for x in names)}>, "
+                     "packed array<struct<part: int, entries: binary>>",
                      text_col=text_col, carry=("id",), as_bytes=True)
 
 
@@ -189,27 +205,24 @@ def shared_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             ["gram", "set", "place", "pivot"])
 
 
-def possible(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """Of pairs ``(a, b)`` of sets those whose sizes allow a link, as does what may
-    still be common behind the prefixes, where ``common`` says how much is within."""
+def may_link(percent: int) -> Column:
+    """Whether ``size_a``, ``size_b``, ``odd_a`` and ``odd_b`` of two sets allow a link."""
+    differing = sum((F.bit_count(F.col(f"odd_a.w{i}").bitwiseXOR(F.col(f"odd_b.w{i}")))
+                     for i in range(PARITY_WORDS)), F.lit(0))
     small, large = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
-    behind = F.ceil(large * percent / 100) - 1
-    return (pairs.join(sizes.select(F.col("set").alias("a"), F.col("size").alias("size_a")), "a")
-            .join(sizes.select(F.col("set").alias("b"), F.col("size").alias("size_b")), "b")
-            .filter((100 * small >= percent * large)
-                    & ((F.coalesce("common", small) + behind) * (100 + percent)
-                       >= percent * (small + large)))
-            .select("a", "b"))
+    return ((100 * small >= percent * large)
+            & (differing * (100 + percent) <= (small + large) * (100 - percent)))
+
+
+def possible(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Of pairs ``(a, b)`` of sets those that pass the filters on sizes and cells."""
+    one, other = (sizes.select(F.col("set").alias(c), F.col("size").alias(f"size_{c}"), F.col("odd").alias(f"odd_{c}"))
+                  for c in ("a", "b"))
+    return pairs.join(one, "a").join(other, "b").filter(may_link(percent)).select(*pairs.columns)
 
 
 def _alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     need = needed_overlap(len(a), len(b), percent)
-    # Suffix filter: hashes in different ranges can't be equal.
-    ranges = np.arange(1, 16, dtype=np.uint64) << np.uint64(60)
-    in_a = np.diff(np.concatenate([[0], np.searchsorted(a, ranges), [len(a)]]))
-    in_b = np.diff(np.concatenate([[0], np.searchsorted(b, ranges), [len(b)]]))
-    if np.minimum(in_a, in_b).sum() < need:
-        return False
     both = np.sort(np.concatenate([a, b]), kind="stable")
     return np.count_nonzero(both[1:] == both[:-1]) >= need
 
@@ -249,13 +262,14 @@ def near_duplicates(docs: DataFrame, *, n: int = 5, percent: int = 75, text_col:
     classes = rarity_classes(frequency_sketch(docs, n, text_col))
     index = land(prefix_index(docs, classes, n=n, percent=percent, parts=parts, text_col=text_col,
                               id_col=id_col), "near-index")
-    members = index.select("id", "size", "set")
+    members = index.select("id", "size", "set", "odd")
     shared = land(index.filter(F.size("packed") > 0).select(F.explode("packed").alias("p"))
                   .select("p.part", "p.entries").repartitionById(parts, "part").select("entries")
                   .mapInArrow(shared_prefixes, "gram bigint, set bigint, place smallint, pivot bigint"), "near-shared")
     met = land(shared.filter("set != pivot").groupBy(F.col("pivot").alias("a"), F.col("set").alias("b"))
                .agg(F.count(F.lit(1)).alias("common")), "near-met")
-    sets = members.groupBy("set").agg(F.max("size").alias("size"), F.min("id").alias("least"))
+    sets = members.groupBy("set").agg(F.max("size").alias("size"), F.min("id").alias("least"),
+                                       F.any_value("odd").alias("odd"))
     meeting = met.select(F.explode(F.array("a", "b")).alias("set")).distinct()
     sizes = land(sets.join(meeting, "set"), "near-sizes")
     texts = land(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
@@ -263,7 +277,7 @@ def near_duplicates(docs: DataFrame, *, n: int = 5, percent: int = 75, text_col:
                  .select("set", "text"), "near-texts")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        return land(verify(possible(pairs, sizes, percent), texts, n, percent), "near-links")
+        return land(verify(pairs, texts, n, percent), "near-links")
 
     def apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
         one = classes.select(F.col("node").alias("a"), F.col("component").alias("_a"))
@@ -271,31 +285,30 @@ def near_duplicates(docs: DataFrame, *, n: int = 5, percent: int = 75, text_col:
         return (pairs.join(one, "a", "left").join(other, "b", "left")
                 .filter(F.coalesce("_a", "a") != F.coalesce("_b", "b")).drop("_a", "_b"))
 
-    # In other groups a pivot may be an ordinary member, so what it has in common isn't known.
-    unknown = F.lit(None).cast("bigint").alias("common")
     # First the pivot met most often, then the others, then all that is still apart.
-    best = met.groupBy("b").agg(F.max("common").alias("common"))
-    best = met.join(best, ["b", "common"]).groupBy("b", "common").agg(F.min("a").alias("a"))
-    links = linked(best.select("a", "b", unknown))
+    likely = land(possible(met, sizes, percent), "near-likely")
+    best = likely.groupBy("b").agg(F.max(F.struct("common", "a")).alias("best")).select("best.a", "b")
+    links = linked(best)
     classes_ = connected_components(links)
-    others = land(apart(met, classes_).join(best, ["a", "b"], "left_anti"), "near-others")
-    links = links.unionByName(linked(others.select("a", "b", unknown)))
+    others = apart(likely.select("a", "b"), classes_).join(best, ["a", "b"], "left_anti")
+    links = links.unionByName(linked(others))
     classes_ = connected_components(links)
     open_ = apart(met, classes_).select(F.col("a").alias("pivot"), F.col("b").alias("set"))
     grams = shared.join(open_, ["pivot", "set"]).select("gram", "pivot").distinct()
     open_ = land(shared.join(grams, ["gram", "pivot"]).join(
         classes_.withColumnRenamed("node", "set"), "set", "left")
-        .join(sizes.select("set", "size"), "set")
-        .select("gram", "pivot", "set", F.coalesce("component", "set").alias("component"), "size",
+        .join(sizes.select("set", "size", "odd"), "set")
+        .select("gram", "pivot", "set", F.coalesce("component", "set").alias("component"), "size", "odd",
                 (F.col("size") * (PLACES - F.col("place"))).alias("reach")), "near-open")
     left, right = (open_.select("gram", "pivot", F.col("set").alias(c), F.col("component").alias(f"_{c}"),
-                                F.col("size").alias(f"size_{c}"), F.col("reach").alias(f"reach_{c}"))
+                                F.col("size").alias(f"size_{c}"), F.col("odd").alias(f"odd_{c}"),
+                                F.col("reach").alias(f"reach_{c}"))
                    for c in ("a", "b"))
     # From their first common n-gram on, both sets must hold as many as a link needs.
     reaches = (F.least("reach_a", "reach_b") * (100 + percent)
                >= (F.col("size_a") + F.col("size_b")) * (PLACES * percent))
-    rest = (left.join(right, ["gram", "pivot"]).filter(F.expr("a < b and _a != _b") & reaches)
-            .select("a", "b", unknown).distinct().join(met, ["a", "b"], "left_anti"))
+    rest = (left.join(right, ["gram", "pivot"]).filter(F.expr("a < b and _a != _b") & reaches & may_link(percent))
+            .select("a", "b").distinct().join(met, ["a", "b"], "left_anti"))
     joined = connected_components(links.unionByName(linked(rest)))
 
     classed = (sets.join(joined, F.col("set") == F.col("node"), "left")
