@@ -297,19 +297,18 @@ def near_duplicates(docs: DataFrame, *, n: int = 5, percent: int = 75, text_col:
     grams = shared.join(open_, ["pivot", "set"]).select("gram", "pivot").distinct()
     open_ = land(shared.join(grams, ["gram", "pivot"]).join(
         classes_.withColumnRenamed("node", "set"), "set", "left")
-        .join(sizes.select("set", "size", "odd"), "set")
-        .select("gram", "pivot", "set", F.coalesce("component", "set").alias("component"), "size", "odd",
+        .join(sizes.select("set", "size"), "set")
+        .select("gram", "pivot", "set", F.coalesce("component", "set").alias("component"), "size",
                 (F.col("size") * (PLACES - F.col("place"))).alias("reach")), "near-open")
     left, right = (open_.select("gram", "pivot", F.col("set").alias(c), F.col("component").alias(f"_{c}"),
-                                F.col("size").alias(f"size_{c}"), F.col("odd").alias(f"odd_{c}"),
-                                F.col("reach").alias(f"reach_{c}"))
+                                F.col("size").alias(f"size_{c}"), F.col("reach").alias(f"reach_{c}"))
                    for c in ("a", "b"))
     # From their first common n-gram on, both sets must hold as many as a link needs.
     reaches = (F.least("reach_a", "reach_b") * (100 + percent)
                >= (F.col("size_a") + F.col("size_b")) * (PLACES * percent))
-    rest = (left.join(right, ["gram", "pivot"]).filter(F.expr("a < b and _a != _b") & reaches & may_link(percent))
+    rest = (left.join(right, ["gram", "pivot"]).filter(F.expr("a < b and _a != _b") & reaches)
             .select("a", "b").distinct().join(met, ["a", "b"], "left_anti"))
-    joined = connected_components(links.unionByName(linked(rest)))
+    joined = connected_components(links.unionByName(linked(possible(rest, sizes, percent))))
 
     classed = (sets.join(joined, F.col("set") == F.col("node"), "left")
                .select("set", "least", F.coalesce("component", "set").alias("component")))
