@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -102,6 +103,19 @@ def test_repeated_lines(spark):
     assert lines.drop_repeated_lines(table(spark, [])).collect() == []
 
 
+def test_filters_on_the_rest_split_each_text_once(spark):
+    rows = [(1, "a\nb\nc"), (2, "a\nb\nc"), (3, "x\na\n\nb\nc")]
+    rest = lines.drop_repeated_lines(table(spark, rows)).filter(F.length("text") > 0)
+    assert sorted((x.doc_id, x.text) for x in rest.collect()) == [(1, "a\nb\nc"), (3, "x\n")]
+    plan = rest._jdf.queryExecution().optimizedPlan().toString()
+    for found in re.finditer(r"lambdafunction\(", plan):
+        end, depth = found.end(), 1
+        while depth:
+            depth += {"(": 1, ")": -1}.get(plan[end], 0)
+            end += 1
+        assert "split(" not in plan[found.end():end]  # it would be done again for every line
+
+
 def test_texts_without_repeats_share_no_selected_line(spark):
     rows = [(i, "\n".join(f"line {i} {k}" for k in range(i))) for i in range(40)]
     selected = lines.selected_lines(lines._hashed_lines(table(spark, rows), "text", "doc_id"), 3)

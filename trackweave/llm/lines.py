@@ -12,6 +12,8 @@ No pairs of documents are formed: an occurrence meets only the first one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,6 +101,21 @@ def repeated_lines(docs: DataFrame, window: int = WINDOW, text_col: str = "text"
             .groupBy(*where).agg(F.collect_set("at").alias("removed")))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once a row. A column of its own wouldn't do:
+    where a later filter needs the result, Spark puts the column's expression in its
+    place, and within a lambda function that is computed again for each element."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _without(lines: Column, removed: Column) -> Column:
+    """The text of ``lines`` but for the ``removed`` ones of those that aren't blank."""
+    places = F.sequence(F.lit(0), F.size(lines) - 1)
+    filled = F.filter(places, lambda i: F.btrim(F.get(lines, i), F.lit(BLANKS)) != "")
+    gone = _once(filled, lambda places: F.transform(removed, lambda i: F.get(places, i)))
+    return F.array_join(F.transform(F.array_except(places, gone), lambda i: F.get(lines, i)), "\n")
+
+
 def drop_repeated_lines(docs: DataFrame, window: int = WINDOW, text_col: str = "text",
                         id_col: str = "doc_id") -> DataFrame:
     """``docs`` without runs of ``window`` or more lines that occurred earlier, nor
@@ -115,18 +132,11 @@ def drop_repeated_lines(docs: DataFrame, window: int = WINDOW, text_col: str = "
         F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash"), F.col("removed").alias("_removed"))
     joined = docs.withColumn("_text_hash", F.xxhash64(text_col)).join(
         found, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left")
-    lines = F.split(text_col, "\n")
-    places = F.sequence(F.lit(0), F.size("_lines") - 1)
-    filled = F.filter(places, lambda i: F.btrim(F.get("_lines", i), F.lit(BLANKS)) != "")
-    kept = F.array_except(places, F.transform("_removed", lambda i: F.get("_filled", i)))
-    cut = (F.when(F.col("_removed").isNull(), F.col(text_col))
-           .when(F.size(kept) == 0, "")
-           .otherwise(F.array_join(F.transform(kept, lambda i: F.get(F.col("_lines"), i)), "\n")))
-    joined = joined.withColumn("_lines", lines).withColumn(
-        "_filled", F.when(F.col("_removed").isNotNull(), filled))
+    rest = F.when(F.col("_removed").isNull(), F.col(text_col)).otherwise(
+        _once(F.split(text_col, "\n"), lambda lines: _without(lines, F.col("_removed"))))
     return joined.select(
-        *[cut.alias(c) if c == text_col else F.col(c) for c in names],
-        F.coalesce(F.size("_lines"), F.lit(0)).cast("long").alias("n_lines"),
+        *[rest.alias(c) if c == text_col else F.col(c) for c in names],
+        F.coalesce(F.size(F.split(text_col, "\n")), F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.size("_removed"), F.lit(0)).cast("long").alias("n_removed"))
 
 
