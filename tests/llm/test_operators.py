@@ -74,6 +74,21 @@ def test_repeated_passages(spark, keep_first):
     assert passages.drop_repeated_passages(table(spark, [])).collect() == []
 
 
+def test_passages_found_once_are_told_by_hashes_alone(spark, monkeypatch, capsys):
+    plans, land = [], passages.land
+
+    def explained(df, name):
+        capsys.readouterr()
+        df.explain()
+        plans.append(capsys.readouterr().out)
+        return land(df, name)
+
+    monkeypatch.setattr(passages, "land", explained)
+    passages.repeated_ranges(table(spark, [(1, "ab" * 300)]))
+    # places are structs, whose least one Spark finds by a sort aggregate
+    assert "HashAggregate" in plans[1] and "SortAggregate" not in plans[1]
+
+
 def test_pipeline_takes_out_passages_of_fifty_words(spark):
     words = lambda name, n: " ".join(f"{name}{i:03}" for i in range(n))
     passage = words("p", 52)  # 259 bytes
