@@ -44,6 +44,46 @@ def test_near_duplicates(spark):
     assert got == helpers.near_classes(rows)
 
 
+def copies_with_changes(r, count, words, changes):
+    """Made-up copies of one text, each with some words replaced by ones of its own."""
+    base, rows = [f"w{i}" for i in range(words)], []
+    for k in range(count):
+        text = list(base)
+        for i in r.sample(range(words), r.choice(changes)):
+            text[i] = f"c{k}x{i}"
+        rows.append(" ".join(text))
+    return rows
+
+
+def test_near_copies_cost_few_comparisons_each(spark, monkeypatch):
+    rows = list(enumerate(copies_with_changes(random.Random(3), 60, 150, range(2, 6))))
+    compared, verify = [], near.verify
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(near, "verify", counted)
+    monkeypatch.setattr(near, "FEW_SETS", 16)
+    got = sorted(map(tuple, near.near_duplicates(table(spark, rows)).collect()))
+    assert got == helpers.near_classes(rows)
+    assert sum(compared) < 4 * len(rows)
+
+
+def test_sets_around_a_pivot_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near, "FEW_SETS", 1)
+    r = random.Random(11)
+    texts = []
+    for words in (40, 90, 160):
+        for text in copies_with_changes(r, 8, words, range(7)):
+            some = text.split()
+            cut = r.randrange(words // 3)
+            texts += [text, " ".join(some[cut:]), " ".join(some[:words - cut]), " ".join(some[cut // 2:] + some[:cut])]
+    rows = list(enumerate(texts))
+    got = sorted(map(tuple, near.near_duplicates(table(spark, rows)).collect()))
+    assert got == helpers.near_classes(rows)
+
+
 def test_sets_differ_in_no_fewer_sequences_than_cells():
     r = np.random.default_rng(4)
     for size in (0, 1, 40, 3000):
